@@ -195,9 +195,10 @@ def constant_feature_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     test = read_table(spark, data_dir, "car_test")
     shared = [c for c in test.columns if c in train.columns and c not in ("target_reg", "target_class")]
     rows = train.select(*shared).unionByName(test.select(*shared))
-    counts = rows.groupBy("fuel_type").agg(*[F.count_distinct(c).alias(c) for c in shared])
-    long = unpivot_columns(counts, ["fuel_type"], shared, "column_name", "_n", "long")
-    return long.where(F.col("_n") == 1).select("fuel_type", "column_name")
+    counts = rows.groupBy(F.col("fuel_type").alias("_group")).agg(
+        *[F.count_distinct(c).alias(c) for c in shared])
+    long = unpivot_columns(counts, ["_group"], shared, "column_name", "_n", "long")
+    return long.where(F.col("_n") == 1).select(F.col("_group").alias("fuel_type"), "column_name")
 
 
 def embedding_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

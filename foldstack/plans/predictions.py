@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from foldstack.operators import ensemble, metrics
 from foldstack.operators.common import attach_one_row
 from foldstack.operators.ranking import rank_over_distinct
+from foldstack.session import work_path
 from foldstack.sources.tables import (BREAKDOWN_CLASSES, car_targets, proba_array,
                                       read_submits, read_table)
 
@@ -284,6 +285,15 @@ def write_submission(df: DataFrame, out_dir: str, name: str) -> str:
     return path
 
 
+def merged_submission(spark: SparkSession, data_dir: str,
+                      runs: Sequence[tuple[int, Sequence[int]]] = DEFAULT_SCAN_RUNS,
+                      out_dir: str | None = None) -> DataFrame:
+    """Merge the chosen prediction sets, write the submission under its name, read it back."""
+    out_dir = out_dir or work_path(spark, "submissions")
+    path = write_submission(submission_merge(spark, data_dir, runs), out_dir, submission_name(runs))
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ pseudo labels
 
 def pseudo_label_append(spark: SparkSession, data_dir: str, run: tuple[int, str] = (12, "cb")) -> DataFrame:

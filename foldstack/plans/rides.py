@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldstack.functions.dates import (normalize_date_text, plausible_date, repair_date)
 from foldstack.operators.aggregate import top_by_count
 from foldstack.operators.common import attach_one_row
+from foldstack.session import work_path
 from foldstack.sources.tables import RIDES_SCHEMA, all_cars, read_rides, read_table
 
 RIDE_OUTPUT = ["ride_id", "user_id", "car_id", "ride_date", "model", "car_type", "fuel_type", "age",
@@ -47,12 +48,14 @@ def validate_rides(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def ride_load_validate(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def ride_load_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load rides with the declared schema, drop exact repeats, quarantine bad dates.
 
-    Writes ``{out_dir}/rides`` (typed) and ``{out_dir}/quarantine`` and returns
-    the typed table read back.
+    Writes ``{out_dir}/rides`` (typed) and ``{out_dir}/quarantine`` -- by
+    default a fresh folder under the shared checkpoint root -- and returns the
+    typed table read back.
     """
+    out_dir = out_dir or work_path(spark, "ride_load_validate")
     rides = read_table(spark, data_dir, "rides_info", RIDES_SCHEMA)
     good, bad = validate_rides(rides)
     good.write.mode("overwrite").parquet(f"{out_dir}/rides")
