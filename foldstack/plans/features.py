@@ -24,6 +24,7 @@ from foldstack.functions.columns import adjusted_skewness, clean_name
 from foldstack.operators.aggregate import STAT_FUNCS, stat_grid
 from foldstack.plans.predictions import classification_test_rows
 from foldstack.plans.rides import car_fix_summary_frame, enrich_rides
+from foldstack.session import cut_lineage
 from foldstack.sources.tables import (CAR_COLUMNS, all_cars, read_rides, read_submits,
                                       read_table)
 
@@ -102,6 +103,9 @@ def build_car_features(spark: SparkSession, data_dir: str, prior_run: int | None
                  .withColumn("target_class", F.when(F.col("split") == "train", F.col("target_class"))
                              .otherwise(F.col("prior_class"))).drop("prior_class"))
     renamed = table.toDF(*[clean_name(c, strip_digit_underscores=False) for c in table.columns])
+    # Materialise once: the constant-column fit and every later consumer
+    # (train / test splits, model fits) read the stored table, not the plan.
+    renamed = cut_lineage(renamed)
     if drop_constant:
         protected = {"car_id", "split", "target_reg", "target_class"}
         candidates = [c for c in renamed.columns if c not in protected]

@@ -62,4 +62,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     so a lost executor recomputes from the checkpoint, not from the raw scan.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint does not compute the plan twice.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
