@@ -23,7 +23,8 @@ from foldstack.operators import ensemble
 from foldstack.operators.learners import regression_pipeline
 from foldstack.operators.ranking import row_positions
 from foldstack.operators.split import stratified_folds, stratified_holdout
-from foldstack.operators.validate import fold_mean, fold_rmse, oof_predict, overall_rmse
+from foldstack.operators.validate import (fold_mean, fold_rmse, oof_predict, overall_rmse,
+                                          run_parallel)
 from foldstack.plans.features import build_car_features
 from foldstack.plans.predictions import regression_test_predictions
 from foldstack.session import cut_lineage, work_path
@@ -273,9 +274,10 @@ def pseudo_label_training(spark: SparkSession, data_dir: str, rounds: int = 3,
                   .withColumn("target_class", F.lit(None).cast("string")).withColumn("fold", F.lit(0)))
         combined = data.train.unionByName(pseudo.select(*data.train.columns))
         make = _pipeline(learner, data)
+        models = run_parallel(lambda i: make().fit(combined.where(F.col("fold") != i)),
+                              list(range(1, k + 1)), k)
         preds, scores = [], []
-        for i in range(1, k + 1):
-            model = make().fit(combined.where(F.col("fold") != i))
+        for i, model in zip(range(1, k + 1), models):
             preds.append(model.transform(data.test).select("car_id", "prediction"))
             held = data.train.where(F.col("fold") == i)
             scores.append(model.transform(held).select("car_id", "prediction"))

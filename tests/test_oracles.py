@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from foldstack.oracles import load_oracle_sql
-from foldstack.plans import cars, logs_io, predictions, profiling, rides, text
+from foldstack.plans import cars, curves, logs_io, predictions, profiling, rides, text
 
 QUERIES = {
     "blend_mean": predictions.blend_mean,
@@ -30,6 +30,7 @@ QUERIES = {
     "roc_auc_ovr": predictions.roc_auc_ovr,
     "auc_mu": predictions.auc_mu,
     "log_loss": predictions.log_loss,
+    "best_iteration": curves.best_iteration,
     "run_log_append": logs_io.fold_scores,
     "car_rule_flag": cars.car_rule_flag,
     "car_rule_score": cars.car_rule_score,
