@@ -198,3 +198,9 @@ def driver_ride_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rides"), F.min("ride_cost").alias("min_cost"),
         F.sum("ride_cost").alias("sum_cost"), F.avg("ride_cost").alias("mean_cost"))
 
+
+
+def ride_sample(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 127) -> DataFrame:
+    """A reproducible uniform sample of n rides (repeats are separate rows)."""
+    from foldstack.operators.split import sample_rows
+    return sample_rows(read_rides(spark, data_dir), n, seed)
