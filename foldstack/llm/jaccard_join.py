@@ -7,9 +7,9 @@ Jaccard similarity, and return the groups that such pairs connect.
   segments than two similar sets can have differences, so such sets agree on at
   least one segment.  Texts that share a segment's fingerprint form clusters.
 * Verification.  Inside a cluster the ordered sets are stored in a prefix tree whose
-  levels are segments of the order.  A search walks the tree once for all sets that
-  share a beginning, adds up partial overlaps, and leaves a subtree as soon as the
-  lengths that remain cannot reach the similarity.
+  levels are segments of the order.  Pairs of nodes are followed downwards, once for
+  all sets that share a beginning; partial overlaps add up, and a pair is left as soon
+  as the lengths that remain cannot reach the similarity.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
-from foldstack.llm.components import connected_components
+from foldstack.llm.components import connected_components, join_groups
 from foldstack.llm.texts import WordHashes, byte_words, map_batches, mix, shingle_hashes
 from foldstack.session import work_path
 
-# Shingles that one task's prefix tree holds; larger clusters are cut into blocks.
-BLOCK_SHINGLES = 1_000_000
+# Texts and shingles that one prefix tree holds; larger clusters are cut into blocks.
+BLOCK_TEXTS = 1000
+BLOCK_SHINGLES = 500_000
 # One in so many texts of a large cluster's block is seen by all blocks, to meet there.
 ANCHOR_EVERY = 64
 # Sizes of one class differ by this factor at most.
@@ -118,9 +118,10 @@ def shingle_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _same_fingerprint(rows: DataFrame) -> DataFrame:
     """Links ``a, b`` from each owner of a fingerprint to the smallest one."""
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         values = table.column(0).to_numpy()
         order = np.argsort(values, kind="stable")
         values = values[order]
@@ -138,82 +139,97 @@ def _same_fingerprint(rows: DataFrame) -> DataFrame:
 
 
 class PrefixTree:
-    """Ordered shingle sets, cut into levels, and the groups that links form."""
-
-    def __init__(self, percent: int, levels: int):
-        self.percent, self.levels = percent, levels
-        self.root: dict = {}
-        self.parent: list[int] = []
-
-    def group(self, text: int) -> int:
-        while self.parent[text] != text:
-            self.parent[text] = text = self.parent[self.parent[text]]
-        return text
-
-    def cut(self, shingles: np.ndarray) -> list[frozenset]:
-        places = np.arange(1, self.levels, dtype=np.uint64)
-        ends = np.searchsorted(_segment(shingles, self.levels), places, "left")
-        return [frozenset(x.tolist()) for x in np.split(shingles, ends)]
-
-    def link(self, shingles: np.ndarray, insert: bool = True) -> int:
-        """Add a set, joining its group with that of every similar set; its number."""
-        text = len(self.parent)
-        self.parent.append(text)
-        parts = self.cut(shingles)
-        rest = np.cumsum([len(p) for p in parts][::-1])[::-1].tolist() + [0]
-        self._search(self.root, parts, rest, 0, 0, text)
-        if insert:
-            level = self.root
-            for depth, part in enumerate(parts):
-                node = level.get(part)
-                if node is None:  # lengths below: fewest and most; one member; whether one group
-                    node = level[part] = [rest[depth + 1], rest[depth + 1], text, True, {}]
-                else:
-                    node[0] = min(node[0], rest[depth + 1])
-                    node[1] = max(node[1], rest[depth + 1])
-                    node[3] = node[3] and self.group(node[2]) == self.group(text)
-                level = node[4]
-        return text
-
-    def _search(self, level: dict, parts: list, rest: list, depth: int, shared: int,
-                text: int, seen: int = 0) -> None:
-        """``shared``: overlap so far; ``seen``: shingles of the stored sets so far."""
-        percent, size, part = self.percent, rest[0], parts[depth]
-        for stored, (fewest, most, member, uniform, below) in level.items():
-            if uniform and self.group(member) == self.group(text):
-                continue
-            overlap = shared + len(part & stored)
-            length = seen + len(stored)
-            # At best all that remains is shared, by the stored set that fits best.
-            left = min(max(rest[depth + 1], fewest), most)
-            best = overlap + min(rest[depth + 1], left)
-            if 100 * best < percent * (size + length + left - best):
-                continue
-            if below:
-                self._search(below, parts, rest, depth + 1, overlap, text, length)
-            else:
-                self.parent[self.group(text)] = self.group(member)
-
-
-def _tree_links(words: int, percent: int, id_type: pa.DataType):
-    """Links that connect the similar texts of one block (``id, text, asks, holds``)."""
+    """Ordered shingle sets of a block in a tree with one level per segment of the order.
+
+    Shingles that only one set has are left out of the tree, but not of the lengths.
+    Nodes of a level are numbered so that children of one node follow each other.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = count[place] > 1
+        self.owner, self.shingle = owner[shared], (np.cumsum(count > 1) - 1)[place[shared]]
+        self.width = int((count > 1).sum())
+        self.levels = int(np.clip(np.median(self.sizes) // 16, 1, 32))
+
+    def similar(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of similar sets.
+
+        Pairs of nodes are followed level by level from the root.  The overlap of two
+        segments is worked out once for all sets below the two nodes.  A pair is left
+        when the shingles that remain below cannot make up for what is missing.
+        """
+        texts = len(self.sizes)
+        node = np.zeros(texts, np.int64)
+        left, right = np.zeros((2, 1), np.int64)
+        overlap = np.zeros(1, np.int64)
+        rest = np.bincount(self.owner, minlength=texts)
+        for level in range(self.levels + 1):
+            if level < self.levels:
+                here = self.shingle * self.levels // max(self.width, 1) == level
+                content, common = self._segments(self.owner[here], self.shingle[here])
+                rest = rest - np.bincount(self.owner[here], minlength=texts)
+                key = node * texts + content
+            else:  # the leaves are the sets themselves
+                content, common = np.zeros(texts, np.int64), np.zeros((1, 1), np.int64)
+                key = node * texts + np.arange(texts)
+            _, first, child = np.unique(key, return_index=True, return_inverse=True)
+            starts = np.searchsorted(node[first], np.arange(node.max() + 2))
+            left, right, overlap = self._children(starts, left, right, overlap)
+            overlap = overlap + common[content[first][left], content[first][right]]
+            least, most = np.full(len(first), self.sizes.max()), np.zeros(len(first), np.int64)
+            np.minimum.at(least, child, self.sizes)
+            np.maximum.at(most, child, rest)
+            best = overlap + np.minimum(most[left], most[right])
+            alive = 100 * best >= self.percent * (least[left] + least[right] - best)
+            left, right, overlap, node = left[alive], right[alive], overlap[alive], child
+        apart = left != right
+        return first[left[apart]], first[right[apart]]
+
+    def _segments(self, owner: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set's distinct content in one segment, and how much any two contents share."""
+        texts = len(self.sizes)
+        prints = np.zeros(texts, np.uint64)
+        np.add.at(prints, owner, mix(shingle.astype(np.uint64) + np.uint64(1)))
+        _, first, content = np.unique(prints, return_index=True, return_inverse=True)
+        chosen = np.isin(owner, first)
+        row, column = content[owner[chosen]], shingle[chosen]
+        common = np.zeros((len(first), len(first)), np.float32)
+        for at in range(int(column.min()), int(column.max()) + 1, 4096) if len(column) else ():
+            part = (column >= at) & (column < at + 4096)
+            held = np.zeros((len(first), 4096), np.float32)
+            held[row[part], column[part] - at] = 1
+            common += held @ held.T
+        return content, common.astype(np.int64)
+
+    @staticmethod
+    def _children(starts: np.ndarray, left: np.ndarray, right: np.ndarray,
+                  overlap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every pair of children of each pair of nodes, once."""
+        wide = starts[right + 1] - starts[right]
+        number = (starts[left + 1] - starts[left]) * wide
+        pair = np.repeat(np.arange(len(left)), number)
+        place = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+        a = starts[left[pair]] + place // wide[pair]
+        b = starts[right[pair]] + place % wide[pair]
+        once = (left[pair] != right[pair]) | (a <= b)
+        return a[once], b[once], overlap[pair[once]]
+
+
+def _tree_links(words: int, percent: int):
+    """Links that connect the similar texts of one block (``id, text``)."""
     def join(table: pa.Table) -> pa.Table:
         hashes = WordHashes(100_000)
-        order = np.argsort(table.column("id").to_numpy(zero_copy_only=False), kind="stable")
-        table = table.take(pa.array(order))
-        ids, holds = table.column("id").to_pylist(), table.column("holds").to_pylist()
-        sets = [shingle_hashes(hashes.of(byte_words(x.as_py())), words)
-                for x in table.column("text")]
-        levels = int(np.clip(np.median([len(s) for s in sets]) / 12, 1, 400))
-        tree = PrefixTree(percent, levels)
-        # Held sets enter the tree first; sets that only ask are then looked up in it.
-        turn = sorted(range(len(ids)), key=lambda i: not holds[i])
-        for i in turn:
-            tree.link(sets[i], insert=holds[i])
-        pairs = [(ids[turn[n]], ids[turn[tree.group(n)]]) for n in range(len(ids))]
-        pairs = [pair for pair in pairs if pair[0] != pair[1]]
-        return pa.table({"a": pa.array([a for a, _ in pairs], id_type),
-                         "b": pa.array([b for _, b in pairs], id_type)})
+        ids, first = np.unique(table["id"].to_numpy(), return_index=True)
+        sets = [shingle_hashes(hashes.of(byte_words(table["text"][int(i)].as_py())), words)
+                for i in first]
+        group = join_groups(np.arange(len(ids)), *PrefixTree(sets, percent).similar())
+        linked = np.flatnonzero(group != np.arange(len(ids)))
+        kind = table.schema.field("id").type
+        return pa.table({"a": pa.array(ids[linked], kind), "b": pa.array(ids[group[linked]], kind)})
     return join
 
 
@@ -245,7 +261,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
             .join(clusters.withColumnRenamed("node", "id"), "id"))
     sizes = (kept.groupBy("component").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("all"),
                                            F.min("id").alias("anchor"))
-             .filter("texts > 1").withColumn("blocks", 1 + F.floor(F.col("all") / BLOCK_SHINGLES)))
+             .filter("texts > 1").withColumn("blocks", 1 + F.floor(F.greatest(F.col("all") / BLOCK_SHINGLES,
+                                                          F.col("texts") / BLOCK_TEXTS))))
     kept = kept.join(sizes, "component").select("id", "component", "blocks", "anchor")
     path = work_path(spark, "similar-texts")
     (rows.join(kept, "id").dropDuplicates(["id"])
@@ -253,13 +270,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     texts = spark.read.parquet(path)
 
     id_type = rows.schema["id"].dataType.simpleString()
-    join, links = _tree_links(words, percent, to_arrow_type(rows.schema["id"].dataType)), f"a {id_type}, b {id_type}"
+    join, links = _tree_links(words, percent), f"a {id_type}, b {id_type}"
     anchor = (F.col("id") == F.col("anchor")) | (F.pmod(F.xxhash64("id", F.lit(1)),
                                                         F.col("blocks") * ANCHOR_EVERY) < 1)
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     first = (texts.withColumn("block", F.explode(
         F.when(anchor & (F.col("blocks") > 1), everywhere).otherwise(F.array("block"))))
-        .withColumn("holds", F.lit(True))
+        .select("component", "block", "id", "text")
         .groupBy("component", "block").applyInArrow(join, links))
     path = work_path(spark, "similar-links")
     first.write.parquet(path)
@@ -285,12 +302,13 @@ def _between_blocks(wide: DataFrame, found: DataFrame, join, links: str) -> Data
               .withColumn("group", F.coalesce("group", "id")))
     counts = placed.groupBy("component", "group").count()
     main = counts.groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
-    asking = placed.join(main, "component").filter("group != main")
-    # Asking texts of a cluster travel in parts, each meeting every block.
-    asking = asking.withColumn("part", F.col("block"))
+    placed = placed.join(main, "component").withColumn("asks", F.col("group") != F.col("main"))
+    # Asking texts travel to every other block.  Two that ask meet in one direction only.
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns = ["component", "part", "block", "id", "text"]
+    asking = placed.filter("asks").withColumn("part", F.col("block"))
     parts = asking.select("component", "part").distinct()
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["component", "part", "block", "id", "text", "holds"]
-    held = (wide.join(parts, "component").withColumn("holds", F.lit(True)).select(columns))
-    asked = (asking.withColumn("block", everywhere).withColumn("holds", F.lit(False)).select(columns))
+    held = placed.join(parts, "component").filter("part < block OR (part > block AND NOT asks)")
+    asked = asking.withColumn("block", every).filter("part != block")
+    held, asked = held.select(columns), asked.select(columns)
     return held.union(asked).groupBy("component", "part", "block").applyInArrow(join, links)

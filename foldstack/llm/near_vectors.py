@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from foldstack.llm.components import connected_components
+from foldstack.llm.components import connected_components, join_groups
 from foldstack.session import work_path
 
 # Distinct vectors that the codebooks are fitted on.
@@ -103,18 +103,6 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the groups of linked places; a group is named by its smallest place."""
-    while True:
-        left, right = group[a], group[b]
-        apart = left != right
-        if not apart.any():
-            return group
-        np.minimum.at(group, np.maximum(left, right)[apart], np.minimum(left, right)[apart])
-        while (group[group] != group).any():
-            group = group[group]
-
-
 def _verify(similarity: float, id_type: pa.DataType):
     """Exact comparison of the vectors that ask with those filed in a block."""
     def compare(table: pa.Table) -> pa.Table:
@@ -131,7 +119,7 @@ def _verify(similarity: float, id_type: pa.DataType):
             a, b = part[i], filed[j]
             links += np.bincount(codes[a], copies[b], len(ids)).astype(np.int64)
             links += np.bincount(codes[b], copies[a], len(ids)).astype(np.int64)
-            group = _join_groups(group, codes[a], codes[b])
+            group = join_groups(group, codes[a], codes[b])
         linked = np.flatnonzero(links)
         return pa.table({"id": pa.array(ids[linked], id_type), "links": links[linked],
                          "root": pa.array(ids[group[linked]], id_type)})
