@@ -9,6 +9,7 @@ later, much smaller rounds.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from bisect import bisect_left, insort
@@ -17,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,71 +32,44 @@ OPEN_WINDOWS = 64
 # Open windows of earlier tasks that one task of the merging round takes.
 MERGED_WINDOWS = 16_384
 
-# The byte-level word split of the tokenizer, used on Latin text only.
-_WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = re.compile("[\x1c-\x1fɐ-\U0010ffff]")
+# The word split of byte-level vocabularies.
+_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters that versions of Unicode may class differently; their texts take the slow way.
+_UNSETTLED = re.compile("[^\0-\u052f\u2000-\u206f\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
-class _Irregular(Exception):
-    """White space other than single blanks between words."""
-
-
-class TokenBytes(dict):
+class TokenBytes:
     """Token ids of a text as little-endian 32-bit bytes.
 
-    The tokenizer never joins characters across a single blank between words, so
-    the ids of " word" are remembered (for at most ``limit`` words) and joined.
+    A byte-level vocabulary whose merges are in the order of their ids says all that a
+    faster encoder needs to give the same ids.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 200_000):
-        super().__init__()
-        self.limit = limit
+    def __init__(self, tokenizer_file: str):
         self.library = Tokenizer.from_file(tokenizer_file)
-        self.words: dict[str, bytes] = {}
         self.marks = [x.content for x in self.library.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        ids = self.library.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= self.limit:
-                self.words.clear()
-            found = self.encode(word)
-            if len(word) <= 40:
-                self.words[word] = found
-        return found
-
-    def piece(self, piece: str) -> bytes:
-        if _BEYOND_LATIN.search(piece):
-            return self.encode(piece)
-        return b"".join(map(self.word, _WORDS.findall(piece)))
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise _Irregular
-        if len(self) >= self.limit:
-            self.clear()
-        found = self.piece(" " + piece)
-        if len(piece) <= 40:
-            self[piece] = found
-        return found
+        with open(tokenizer_file, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        self.fast = None
+        if merged == sorted(merged):
+            # Printable bytes stand for themselves, the others for code points from 256 on.
+            printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+            others = [x for x in range(256) if x not in printable]
+            letters = {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
+            ranks = {bytes(map(letters.get, token)): rank for token, rank in model["vocab"].items()
+                     if token not in self.marks}
+            self.fast = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks,
+                                          special_tokens={})
 
     def of(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(mark in text for mark in self.marks):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        try:
-            if not first or first[-1].isspace():
-                raise _Irregular
-            return self.piece(first) + b"".join(map(self.__getitem__, rest))
-        except _Irregular:
-            return self.piece(text)
+        if self.fast and not _UNSETTLED.search(text) and not any(x in text for x in self.marks):
+            ids = self.fast.encode_ordinary(text)
+        else:
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
