@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldstack.llm.components import connected_components, join_groups
-from foldstack.llm.texts import WordHashes, byte_words, map_batches, mix, shingle_hashes
+from foldstack.llm.texts import (WordHashes, byte_words, map_batches, mix, shingle_hashes,
+                                 stored_for_join)
 from foldstack.session import work_path
 
 # Texts and shingles that one prefix tree holds; larger clusters are cut into blocks.
@@ -264,8 +265,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
              .filter("texts > 1").withColumn("blocks", 1 + F.floor(F.greatest(F.col("all") / BLOCK_SHINGLES,
                                                           F.col("texts") / BLOCK_TEXTS))))
     kept = kept.join(sizes, "component").select("id", "component", "blocks", "anchor")
+    kept = stored_for_join(kept)
     path = work_path(spark, "similar-texts")
-    (rows.join(kept, "id").dropDuplicates(["id"])
+    (rows.join(kept, "id")
      .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).write.parquet(path))
     texts = spark.read.parquet(path)
 

@@ -8,9 +8,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from foldstack.session import work_path
 
 MAX_BATCH_ROWS = 1000
 MAX_BATCH_BYTES = 32 << 20
+# Rows of identifiers and numbers that are sent to every task instead of shuffling texts.
+BROADCAST_ROWS = 500_000
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = 0x9E3779B97F4A7C15
@@ -27,6 +32,17 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(MAX_BATCH_BYTES))
 
 
+def stored_for_join(rows: DataFrame) -> DataFrame:
+    """``rows``, narrow ones, written down and marked for broadcast if they are few.
+
+    Beyond ``BROADCAST_ROWS`` the texts that they are joined with are shuffled.
+    """
+    path = work_path(rows.sparkSession, "join-side")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.parquet(path)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
                                                   Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
