@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldstack.operators.common import attach_group_stats, attach_one_row, group_or_global
@@ -69,10 +69,14 @@ def exact_split(df: DataFrame, key: str, shares: Sequence[float], names: Sequenc
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """A reproducible uniform sample of min(n, N) rows without replacement.
 
-    Rows are ordered by a seeded hash of all their columns (then by the columns
-    themselves) and the first n kept.  Spark plans this as a per-partition
-    top-n followed by one merge, so no task holds more than n rows.
+    Equal rows are numbered first, so that each copy is drawn on its own.  Rows are
+    then ordered by a seeded hash of all their columns and that number, and the first
+    n kept.  Spark plans this as a per-partition top-n followed by one merge, so no
+    task holds more than n rows.
     """
     cols = df.columns
-    return (df.withColumn("_h", seeded_hash(seed, *cols))
-            .orderBy("_h", *cols).limit(n).drop("_h"))
+    copies = Window.partitionBy("_h").orderBy(*cols)
+    numbered = (df.withColumn("_h", seeded_hash(seed, *cols))
+                .withColumn("_copy", F.row_number().over(copies)))
+    return (numbered.withColumn("_h", seeded_hash(seed, "_h", "_copy"))
+            .orderBy("_h", "_copy", *cols).limit(n).select(*cols))

@@ -210,3 +210,13 @@ def test_exact_split_two_parts(spark, shares):
     df = spark.createDataFrame([(i,) for i in range(11)], "id long")
     parts = [r["part"] for r in exact_split(df, "id", shares[0], shares[1], 1).collect()]
     assert parts.count("a") == 5 and parts.count("b") == 6
+
+
+def test_sample_draws_copies_independently(spark):
+    from foldstack.operators.split import sample_rows
+    pairs = spark.range(2000).selectExpr("explode(array(id, id)) AS id")
+    drawn = sample_rows(pairs, 800, 5).groupBy("id").count().groupBy("count").count().collect()
+    sizes = {r[0]: r[1] for r in drawn}
+    assert sizes[1] + 2 * sizes[2] == 800
+    # A fifth of the rows: about 80 complete pairs are expected, not 400.
+    assert 40 < sizes[2] < 130
