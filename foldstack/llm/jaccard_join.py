@@ -29,7 +29,7 @@ from foldstack.session import work_path
 
 # Texts and shingles that one prefix tree holds; larger clusters are cut into blocks.
 BLOCK_TEXTS = 1000
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 2_000_000
 # One in so many texts of a large cluster's block is seen by all blocks, to meet there.
 ANCHOR_EVERY = 64
 # Sizes of one class differ by this factor at most.
@@ -300,17 +300,18 @@ def _between_blocks(wide: DataFrame, found: DataFrame, join, links: str) -> Data
     pair that could still join two groups is compared.
     """
     groups = connected_components(found).withColumnRenamed("component", "group")
-    placed = (wide.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = (wide.drop("text").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("group", F.coalesce("group", "id")))
     counts = placed.groupBy("component", "group").count()
     main = counts.groupBy("component").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
     placed = placed.join(main, "component").withColumn("asks", F.col("group") != F.col("main"))
     # Asking texts travel to every other block.  Two that ask meet in one direction only.
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["component", "part", "block", "id", "text"]
+    columns = ["component", "part", "block", "id"]
     asking = placed.filter("asks").withColumn("part", F.col("block"))
     parts = asking.select("component", "part").distinct()
     held = placed.join(parts, "component").filter("part < block OR (part > block AND NOT asks)")
     asked = asking.withColumn("block", every).filter("part != block")
-    held, asked = held.select(columns), asked.select(columns)
-    return held.union(asked).groupBy("component", "part", "block").applyInArrow(join, links)
+    places = stored_for_join(held.select(columns).union(asked.select(columns)))
+    return (wide.select("id", "text").join(places, "id").select(*columns, "text")
+            .groupBy("component", "part", "block").applyInArrow(join, links))
