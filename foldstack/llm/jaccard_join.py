@@ -5,7 +5,8 @@ Jaccard similarity, and return the groups that such pairs connect.
 
 * Candidates.  Shingles are ordered by hash and the hash range is cut into more
   segments than two similar sets can have differences, so such sets agree on at
-  least one segment.  Texts that share a segment's fingerprint form clusters.
+  least one segment.  Texts that share a segment's fingerprint form clusters.  Counts
+  of shingles in ranges of the order then part texts that only share a passage.
 * Verification.  Inside a cluster the ordered sets are stored in a prefix tree whose
   levels are segments of the order.  Pairs of nodes are followed downwards, once for
   all sets that share a beginning; partial overlaps add up, and a pair is left as soon
@@ -32,6 +33,9 @@ BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 2_000_000
 # One in so many texts of a large cluster's block is seen by all blocks, to meet there.
 ANCHOR_EVERY = 64
+# Texts whose counts are compared at once, and ranges that shingles are counted in.
+BLOCK_COUNTS = 8192
+MAX_RANGES = 4096
 # Sizes of one class differ by this factor at most.
 _CLASS = 1.4
 
@@ -69,6 +73,40 @@ def segment_fingerprints(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def range_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles lie in each of equal ranges of the order, two to four on average.
+
+    The number of ranges is a power of two, so counts of a longer text can be added up
+    to those of a shorter one.  Counts stop at 255, which only makes texts look closer.
+    """
+    ranges = min(MAX_RANGES, 1 << max(0, (len(shingles) // 2).bit_length() - 1))
+    counts = np.bincount(_segment(shingles, ranges).astype(np.int64), minlength=ranges)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def may_be_similar(sizes: np.ndarray, counts: list[np.ndarray], asking: np.ndarray,
+                   percent: int) -> np.ndarray:
+    """Groups of sets that their counts allow to be similar; ``asking`` ones meet all.
+
+    Two sets differ in at least as many shingles as their counts do.
+    """
+    ranges = min(map(len, counts))
+    table = np.stack([np.minimum(c.reshape(ranges, -1).sum(1), 255) for c in counts]).astype(np.uint8)
+    totals, columns = table.sum(1, dtype=np.int64), np.ascontiguousarray(table.T)
+    group = np.arange(len(sizes))
+    kind = np.uint16 if totals.max() < 1 << 16 else np.uint32
+    for at in range(0, len(asking), 32):
+        part = asking[at:at + 32]
+        common = np.zeros((len(part), len(sizes)), kind)
+        for column in columns:
+            common += np.minimum(column[part, None], column)
+        both = sizes[part, None] + sizes
+        overlap = (both - (totals[part, None] + totals - 2 * common.astype(np.int64))) / 2
+        left, right = np.nonzero(100 * overlap >= percent * (both - overlap))
+        group = join_groups(group, part[left], right)
+    return group
+
+
 def _first_owners(prints: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text of a batch: fingerprints seen first there, and earlier owners of others."""
     if not prints:
@@ -84,7 +122,7 @@ def _first_owners(prints: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray
 
 
 def shingle_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: ``id, n_shingles, digest, fingerprints, earlier``.
+    """Per text: ``id, n_shingles, digest, counts, fingerprints, earlier``.
 
     ``earlier`` lists texts of the same batch that share a fingerprint; only the first
     of them keeps it, which thins out the fingerprints of large groups of copies.
@@ -103,15 +141,16 @@ def shingle_table(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([range_counts(s).tobytes() for s in sets], pa.binary()),
                 pa.array([new.view(np.int64) for new, _ in owners], pa.list_(pa.int64())),
                 pa.array([[keys[x] for x in old if keys[x] != key]
                           for key, (_, old) in zip(keys, owners)], pa.list_(ids.type)),
-            ], names=["id", "n_shingles", "digest", "fingerprints", "earlier"])
+            ], names=["id", "n_shingles", "digest", "counts", "fingerprints", "earlier"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     path = work_path(docs.sparkSession, "shingles")
     map_batches(docs, scan, f"id {id_type}, n_shingles long, digest binary,"
-                            f" fingerprints array<long>, earlier array<{id_type}>"
+                            f" counts binary, fingerprints array<long>, earlier array<{id_type}>"
                 ).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -139,6 +178,38 @@ def _same_fingerprint(rows: DataFrame) -> DataFrame:
             .filter("a != b"))
 
 
+def _part_clusters(texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between texts of a cluster that their counts allow to be similar.
+
+    ``texts`` has ``id, component, n_shingles, counts``.  Similar sizes belong to the
+    same level or to the next, so a text is compared in its own level and the one above.
+    Levels of many texts are cut into blocks, of which every two are compared.
+    """
+    def join(table: pa.Table) -> pa.Table:
+        ids = table["id"]
+        group = may_be_similar(table["n_shingles"].to_numpy(),
+                               [np.frombuffer(c.as_py(), np.uint8) for c in table["counts"]],
+                               np.flatnonzero(table["own"].to_numpy()), percent)
+        linked = np.flatnonzero(group != np.arange(len(group)))
+        return pa.table({"a": ids.take(pa.array(linked)), "b": ids.take(pa.array(group[linked]))})
+
+    # A little wider than the ratio of similar sizes, so that rounding cannot part them.
+    step = float(np.log(100 / percent) + 1e-6) if percent < 100 else 1.0
+    own = F.floor(F.log("n_shingles") / step)
+    levels = texts.select("*", F.posexplode(F.array(own, own + 1)).alias("above", "level"))
+    place = ["component", "level"]
+    blocks = (levels.groupBy(place).agg(F.count("*").alias("texts"), F.min("above").alias("least"))
+              .filter("texts > 1 AND least = 0")
+              .select(*place, (1 + F.floor(F.col("texts") / BLOCK_COUNTS)).alias("blocks")))
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    id_type = texts.schema["id"].dataType.simpleString()
+    return (levels.join(blocks, place).withColumn("block", block).withColumn("other", other)
+            .select(*place, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "id", "n_shingles", "counts", (F.col("above") == 0).alias("own"))
+            .groupBy(*place, "low", "high").applyInArrow(join, f"a {id_type}, b {id_type}"))
+
+
 class PrefixTree:
     """Ordered shingle sets of a block in a tree with one level per segment of the order.
 
@@ -254,12 +325,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
     near = (_same_fingerprint(table.select(F.explode("fingerprints").alias("fingerprint"), "id"))
             .union(table.select("id", F.explode("earlier"))))
-    clusters = connected_components(near.toDF("a", "b"))
+    clusters = connected_components(near.toDF("a", "b")).withColumnRenamed("node", "id")
+    distinct = firsts.select(F.col("first").alias("id"), "digest")
+    path = work_path(spark, "cluster-counts")
+    (table.select("id", "digest", "n_shingles", "counts").join(distinct, ["id", "digest"])
+     .join(clusters, "id").write.parquet(path))
+    sets = spark.read.parquet(path)
+    clusters = connected_components(_part_clusters(sets, percent)).withColumnRenamed("node", "id")
 
     # Texts of clusters, one for each distinct set, cut into blocks of a bounded size.
-    kept = (table.select("id", "digest", "n_shingles")
-            .join(firsts.select(F.col("first").alias("id"), "digest"), ["id", "digest"])
-            .join(clusters.withColumnRenamed("node", "id"), "id"))
+    kept = sets.select("id", "n_shingles").join(clusters, "id")
     sizes = (kept.groupBy("component").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("all"),
                                            F.min("id").alias("anchor"))
              .filter("texts > 1").withColumn("blocks", 1 + F.floor(F.greatest(F.col("all") / BLOCK_SHINGLES,
