@@ -204,10 +204,12 @@ def _part_clusters(texts: DataFrame, percent: int) -> DataFrame:
     block = F.pmod(F.xxhash64("id"), "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     id_type = texts.schema["id"].dataType.simpleString()
-    return (levels.join(blocks, place).withColumn("block", block).withColumn("other", other)
+    pair = [*place, "low", "high"]
+    # Dealt by pairs of blocks: the join's own partitioning would keep a large level in one task.
+    return (levels.join(stored_for_join(blocks), place).withColumn("block", block).withColumn("other", other)
             .select(*place, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                     "id", "n_shingles", "counts", (F.col("above") == 0).alias("own"))
-            .groupBy(*place, "low", "high").applyInArrow(join, f"a {id_type}, b {id_type}"))
+            .repartition(*pair).groupBy(*pair).applyInArrow(join, f"a {id_type}, b {id_type}"))
 
 
 class PrefixTree:
