@@ -123,3 +123,23 @@ def test_personal_data_keeps_rows_and_adds_only_free_spans(spark):
     for r in found:
         assert len(r.strict) >= (2 if r.doc_id > 2 else 0)
         assert not any(s.start < a.end and a.start < s.end for a in r.added for s in r.strict)
+
+
+def test_national_numbers_and_spelled_out_addresses_are_added(spark):
+    # Addresses and numbers made up for the test.
+    random = np.random.default_rng(6)
+    rows = []
+    for i in range(200):
+        number = "".join(map(str, random.integers(0, 10, 16)))
+        rows.append((i, f"to u{i}@mail.example.com or +1 (555) 010-{1000 + i} ref {number} pi 3.14 v1.{i}.900.4"
+                        f" {i} @ {i}.50"))
+    loose = ["(017) 555-7713", "017 555 7713", "name [at] host [dot] com", "Jo.Doe (at) mail.example.com",
+             "jo at example dot org"]
+    rows += [(1000 + i, f"some words {text}. Then more") for i, text in enumerate(loose)]
+    rows += [(2000, "it was 3 @ 4.50 at 12.30 or 2021-03-07, and 4111 1111 1111 1112")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert [found[1000 + i] for i in range(len(loose))] == [[text] for text in loose]
+    assert not any(spans for i, spans in found.items() if not 1000 <= i < 2000)
