@@ -84,6 +84,81 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert all(cue.search(t) or name in known for name, t in licenses.SENTENCES.items())
 
 
+MIT = """Copyright (c) 2020 A. Name
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+APACHE = """Copyright 2020 A. Name
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, {version}.
+
+This program is distributed in the hope that it will be useful.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+BSD = """Copyright (c) 2020, A. Name
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{names}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""
+NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_usual_wording_of_every_licence(spark):
+    later = "either version 3 of the License, or\n(at your option) any later version"
+    creative = "This work is licensed under a Creative Commons {} 4.0 International License."
+    wordings = [
+        ("MIT", f"MIT License\n\n{MIT}"), ("MIT", f"The MIT License (MIT)\n\n{MIT}"), ("MIT", MIT),
+        ("MIT", "Released under the\nMIT License."), ("MIT", "Licensed under the MIT License."),
+        ("Apache-2.0", APACHE), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("GPL-3.0-or-later", GPL.format(version=later)), ("GPL-3.0-only", GPL.format(version="version 3")),
+        ("BSD-2-Clause", BSD.format(names="")), ("BSD-3-Clause", BSD.format(names=NAMES)),
+        ("CC-BY-4.0", creative.format("Attribution")),
+        ("CC-BY-SA-4.0", creative.format("Attribution-ShareAlike")),
+        ("CC-BY-NC-4.0", creative.format("Attribution-NonCommercial"))]
+    assert {name for name, _ in wordings} == {name for name, _ in licenses.RULES}
+    rows = []
+    for name, text in wordings:
+        rows.append((name, text))
+        for first, mark, last in (("", "# ", ""), ("/*\n", " * ", "\n */"), ("", "// ", "")):
+            lines = [(mark + line).rstrip() for line in text.split("\n")]
+            rows.append((name, first + "\n".join(lines) + last + "\nint x = 1;"))
+    docs = spark.createDataFrame(rows, "name string, text string")
+    assert [(r.name, r.licenses) for r in licenses.find_licenses(docs).collect()] == [
+        (name, [name]) for name, _ in rows]
+
+
 def test_secrets_and_linked_parts(spark):
     # Credentials made up for the test.
     random = "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY12"
