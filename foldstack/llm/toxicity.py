@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -34,24 +34,42 @@ _LETTERS = str.maketrans("абвгеёзиікмнорстухјѕԁһαβεικ
 _DIGITS = str.maketrans("0134578", "oieastb")
 _NOT_LATIN = re.compile("[Ͱ-ԯ]")
 _IN_WORD = re.compile(r"[0-9@$!]+(?=[^\W\d_])")
+_AT_END = re.compile(r"(?<=[^\W\d_])[0-9@$!]+")
 _WORDS = re.compile(r"[^\W\d_]+")
+# Digits and signs at the end of a word that may stand for letters.
+MAX_AT_END = 4
 
 
-def _letters_for_digits(found: re.Match) -> str:
-    return found[0].translate(_DIGITS).replace("@", "a").replace("$", "s").replace("!", "i")
+def _letters(signs: str) -> str:
+    return signs.translate(_DIGITS).replace("@", "a").replace("$", "s").replace("!", "i")
 
 
-def fold(text: str | None) -> str:
+def fold(text: str | None, known: Callable[[str], bool] | None = None) -> str:
     """Lower-case words with one blank around each, look-alikes and digits folded.
 
-    Digits and signs stand for letters only where a letter follows in the same word.
+    Digits and signs stand for letters where a letter follows in the same word.  At the
+    end of a word they may as well be a number or punctuation: there they stand for
+    letters only if that makes a ``known`` word and the word without them is not one.
     """
     if not text:
         return " "
     text = text.lower()
     if _NOT_LATIN.search(text):
         text = text.translate(_LETTERS)
-    return f" {' '.join(_WORDS.findall(_IN_WORD.sub(_letters_for_digits, text)))} "
+    text = _IN_WORD.sub(lambda found: _letters(found[0]), text)
+
+    def end(found: re.Match) -> str:
+        word = _WORDS.findall(text, max(0, found.start() - LONGEST - 1), found.start())[-1]
+        if len(word) <= LONGEST and not known(word):
+            letters = _letters(found[0][:MAX_AT_END])
+            for size in range(1, len(letters) + 1):
+                if known(word + letters[:size]):
+                    return letters[:size] + " "
+        return " "
+
+    if known:
+        text = _AT_END.sub(end, text)
+    return f" {' '.join(_WORDS.findall(text))} "
 
 
 @dataclass
@@ -67,17 +85,25 @@ class Lexicon:
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_automaton": None}
 
-    def density(self, folded: str) -> float:
-        """Logarithm of one and the weight of all hits in a thousand words."""
-        if not self.weights:
-            return 0.0
+    def _entries(self, folded: str) -> Iterator[tuple[int, str]]:
+        """Last place and entry of every hit, exceptions too."""
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
             for entry in (*self.weights, *self.exceptions):
                 self._automaton.add_word(entry, entry)
             self._automaton.make_automaton()
+        return self._automaton.iter(folded)
+
+    def knows(self, word: str) -> bool:
+        """Whether an entry is the word or its beginning."""
+        return any(True for _ in self._entries(f" {word} "))
+
+    def density(self, folded: str) -> float:
+        """Logarithm of one and the weight of all hits in a thousand words."""
+        if not self.weights:
+            return 0.0
         hits, free = [], []
-        for end, entry in self._automaton.iter(folded):
+        for end, entry in self._entries(folded):
             place = end - len(entry) + 1, end
             if entry in self.weights:
                 hits.append((place, self.weights[entry]))
@@ -91,7 +117,7 @@ class Lexicon:
 
     def score(self, text: str | None) -> float:
         """From 0 to 1; higher is likelier toxic."""
-        value = self.offset + self.slope * self.density(fold(text))
+        value = self.offset + self.slope * self.density(fold(text, self.knows if self.weights else None))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, value))))
 
 
