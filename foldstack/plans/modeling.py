@@ -46,13 +46,9 @@ class ModelData:
 
 def model_data(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED,
                with_class_feature: bool = False) -> ModelData:
-    """Feature table split into training (with folds) and test frames, checkpointed.
-
-    Medians are left out of the statistic grid here: the learners do not need
-    them and the exact-quantile stage is the most expensive part of the table.
-    """
+    """Feature table split into training (with folds) and test frames, checkpointed."""
     table = build_car_features(spark, data_dir, prior_run=None,
-                               funcs=("max", "min", "std", "skew", "sum", "mean"))
+                               funcs=("median", "max", "min", "std", "skew", "sum", "mean"))
     cats = [c for c in CATEGORICAL if c in table.columns]
     if with_class_feature:
         cats = cats + ["target_class"]

@@ -220,3 +220,10 @@ def test_sample_draws_copies_independently(spark):
     assert sizes[1] + 2 * sizes[2] == 800
     # A fifth of the rows: about 80 complete pairs are expected, not 400.
     assert 40 < sizes[2] < 130
+
+
+def test_model_features_have_medians_and_sums(spark, sf001):
+    from foldstack.plans.modeling import model_data
+    numeric = model_data(spark, sf001).numeric
+    for measure in ("rating", "ride_duration", "speed_max", "age"):
+        assert {f"car_id_{measure}_median", f"car_id_{measure}_sum"} <= set(numeric)
