@@ -1,7 +1,8 @@
 """Exact similarity join on n-gram sets with a prefix tree.
 
-Two stages find every pair of texts whose shingle sets have at least the asked
-Jaccard similarity, and return the groups that such pairs connect.
+Two stages find the groups of texts that are connected by pairs whose shingle sets have
+at least the asked Jaccard similarity.  Groups are exact; pairs inside a group that is
+already connected need not all be compared, and neither pairs nor their number are returned.
 
 * Candidates.  Shingles are ordered by hash and the hash range is cut into more
   segments than two similar sets can have differences, so such sets agree on at
