@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstack.llm import (decontamination, jaccard_join, language_model, licenses, near_vectors,
-                           packing, personal_data, secrets, token_counts, toxicity)
+                           packing, personal_data, phrases, ranked_search, secrets, sharding,
+                           token_counts, toxicity)
 from foldstack.llm.spans import spans_text
 from foldstack.sources.tables import read_table
 
@@ -108,3 +109,22 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    return ranked_search.search_documents(read_table(spark, data_dir, "documents"),
+                                          read_table(spark, data_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return (phrases.top_collocations(read_table(spark, data_dir, "documents"))
+            .withColumnRenamed("grp", "lang"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document in eight shards, and its shard if there were nine."""
+    rows = sharding.shard_manifest(read_table(spark, data_dir, "documents"), shards=8)
+    return rows.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                       "grown_shard")
