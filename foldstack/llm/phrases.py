@@ -1,10 +1,10 @@
 """Frequent phrases and collocations, mined with relations of occurrences.
 
-Each level keeps a stored relation of where its phrases occur, in the order of the text.
-Two phrases of k words that start at adjacent places make one of k + 1 words: the relation
-is merged with itself, one place further on.  The new phrases are counted as groups, and
-only places of frequent ones are extended again, since no part of a frequent phrase is rarer
-than the phrase.
+Each level keeps a stored relation of where its frequent phrases occur, in the order of the
+text.  Two phrases of k words that start at adjacent places make one of k + 1 words: the
+relation is merged with itself, one place further on.  The new phrases are counted as groups,
+and only places of frequent ones are kept to be extended again, since no part of a frequent
+phrase is rarer than the phrase.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 from foldstack.llm.texts import map_batches
 from foldstack.session import work_path
 
-# Words that a task gathers before it stores them as one row for each group.
-RUN_WORDS = 1_500_000
+# Words that a task gathers before it stores them, as one run for each group.
+RUN_WORDS = 4_000_000
+# Counted phrases in a batch.
+BATCH_PHRASES = 100_000
 NOWHERE = -1
 
-# A relation's row is a run of text.  Item i of `codes` is the phrase that starts at place i,
-# as its number in `phrases`, or NOWHERE; places of different pieces are never adjacent.
-RELATION = "run long, grp string, codes array<int>, phrases array<binary>, counts array<long>"
+# A level's table holds two kinds of rows.  One row for each run has `codes`: the numbers of the
+# phrases that start at its places, with NOWHERE between places that are not adjacent.  The
+# others count the candidates of the next level in a run; `code` tells how to find them there.
+LEVEL = "run long, grp string, codes array<int>, code long, phrase binary, n long"
 
 _BREAK = b"."
 _BYTES = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" " + _BREAK * 9)
@@ -43,17 +47,24 @@ class _Codes(dict):
         return code
 
 
-def _relation(runs: list[tuple[int, str, np.ndarray, list[bytes], np.ndarray]]) -> pa.RecordBatch:
-    run, group, codes, phrases, counts = zip(*runs)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(run, pa.int64()), pa.array(group, pa.string()),
-         pa.array(codes, pa.list_(pa.int32())), pa.array(phrases, pa.list_(pa.binary())),
-         pa.array(counts, pa.list_(pa.int64()))],
-        names=["run", "grp", "codes", "phrases", "counts"])
+def _rows(run: int, group: str, codes: np.ndarray, candidates: np.ndarray, phrases: pa.Array,
+          counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A run's places and its counted candidates."""
+    def batch(size: int, *columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([run] * size, pa.int64()), pa.array([group] * size, pa.string()), *columns],
+            names=["run", "grp", "codes", "code", "phrase", "n"])
+
+    places = pa.array([codes], pa.list_(pa.int32()))
+    yield batch(1, places, *(pa.nulls(1, t) for t in (pa.int64(), pa.binary(), pa.int64())))
+    for start in range(0, len(candidates), BATCH_PHRASES):
+        part = slice(start, start + BATCH_PHRASES)
+        yield batch(len(candidates[part]), pa.nulls(len(candidates[part]), places.type),
+                    pa.array(candidates[part], pa.int64()), phrases[part], pa.array(counts[part], pa.int64()))
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The relation of single words."""
+    """Runs of text as numbered words, and the counts of the words."""
     number = TaskContext.get().partitionId() << 32
     held: dict[str, tuple[_Codes, list[np.ndarray]]] = {}
     size = 0
@@ -62,9 +73,9 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal number
         for group, (words, places) in held.items():
             codes = np.concatenate(places)
-            counts = np.bincount(codes[codes >= 0], minlength=len(words) - 1)
             del words[_BREAK]
-            yield _relation([(number, group, codes, list(words), counts)])
+            counts = np.bincount(codes[codes >= 0], minlength=len(words))
+            yield from _rows(number, group, codes, np.arange(len(words)), pa.array(words, pa.binary()), counts)
             number += 1
         held.clear()
 
@@ -82,27 +93,32 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from stored()
 
 
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The relation of phrases one word longer; ``kept`` lists the frequent ones so far."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            run, group, codes, phrases, kept = (column[row] for column in batch.columns)
-            codes, phrases = codes.values.to_numpy(), phrases.values
-            frequent = np.zeros(len(phrases) + 1, bool)  # the last item stands for NOWHERE
-            frequent[kept.values.to_numpy()] = True
-            here = frequent[codes]
-            starts = np.flatnonzero(here[:-1] & here[1:])
-            if not len(starts):
-                continue
-            pairs, code, counts = np.unique(
-                codes[starts].astype(np.int64) * len(phrases) + codes[starts + 1],
-                return_inverse=True, return_counts=True)
-            longer = np.full(len(codes), NOWHERE, np.int32)
-            longer[starts] = code
-            firsts = phrases.take(pa.array(pairs // len(phrases))).to_pylist()
-            nexts = phrases.take(pa.array(pairs % len(phrases))).to_pylist()
-            texts = [a + b" " + b.rpartition(b" ")[2] for a, b in zip(firsts, nexts)]
-            yield _relation([(run.as_py(), group.as_py(), longer, texts, counts)])
+def _merged(codes: np.ndarray) -> np.ndarray:
+    """For each place, the pair of phrases that start there and one further on, or NOWHERE."""
+    here, beside = codes[:-1].astype(np.int64), codes[1:]
+    return np.where((here >= 0) & (beside >= 0), here * (codes.max(initial=0) + 1) + beside, NOWHERE)
+
+
+def _extended(words: int):
+    """Keeps the places of frequent phrases of ``words`` words and counts longer candidates."""
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, group, codes, kept in zip(*batch.columns):
+                places = codes.values.to_numpy()
+                places = places if words == 1 else _merged(places)
+                kept = kept.values.take(pc.sort_indices(kept.values.field(0)))
+                known, phrases = kept.field(0).to_numpy(), kept.field(1)
+                found = np.minimum(np.searchsorted(known, places), len(known) - 1)
+                codes = np.where(known[found] == places, found, NOWHERE).astype(np.int32)
+                codes = codes[(codes >= 0) | (np.roll(codes, 1) >= 0)]
+                pairs = _merged(codes)
+                pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
+                first, second = np.divmod(pairs, codes.max(initial=0) + 1)
+                lasts = pa.array([p.rpartition(b" ")[2] for p in phrases.to_pylist()], pa.binary())
+                longer = pc.binary_join_element_wise(phrases.take(pa.array(first)),
+                                                     lasts.take(pa.array(second)), b" ")
+                yield from _rows(run.as_py(), group.as_py(), codes, pairs, longer, counts)
+    return extend
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
@@ -120,13 +136,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit(no_group)).alias("grp"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     root = work_path(spark, "phrases")
-    relation = map_batches(rows, _word_runs, RELATION)
+    level = map_batches(rows, _word_runs, LEVEL)
     for words in range(1, max_words + 1):
-        relation.write.parquet(f"{root}/relation-{words}")
-        relation = spark.read.parquet(f"{root}/relation-{words}")
-        groups = relation.select("run", "grp", F.posexplode(F.arrays_zip("phrases", "counts")).alias("code", "x"))
-        groups = groups.select("run", "grp", "code", F.col("x.phrases").cast("string").alias("phrase"),
-                               F.col("x.counts").alias("n"))
+        level.write.option("compression", "zstd").parquet(f"{root}/level-{words}")
+        level = spark.read.parquet(f"{root}/level-{words}")
+        groups = level.filter("n IS NOT NULL").select("run", "grp", "code", "phrase", "n")
         if words == 1:
             groups.groupBy("grp").agg(F.sum("n").alias("total")).write.parquet(f"{root}/totals")
         (groups.groupBy("grp", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
@@ -135,10 +149,11 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
         if words == max_words or frequent.isEmpty():
             break
         kept = (groups.join(frequent, ["grp", "phrase"], "left_semi")
-                .groupBy("run").agg(F.collect_list("code").alias("kept")))
-        relation = map_batches(relation.drop("counts").join(kept, "run")
-                               .select("run", "grp", "codes", "phrases", "kept"), _extended, RELATION)
-    return (spark.read.parquet(f"{root}/frequent").select("grp", "phrase", "words", "n"),
+                .groupBy("run").agg(F.collect_list(F.struct("code", "phrase")).alias("kept")))
+        runs = level.filter("codes IS NOT NULL").select("run", "grp", "codes").join(kept, "run")
+        level = map_batches(runs.select("run", "grp", "codes", "kept"), _extended(words), LEVEL)
+    return (spark.read.parquet(f"{root}/frequent")
+            .select("grp", F.col("phrase").cast("string").alias("phrase"), "words", "n"),
             spark.read.parquet(f"{root}/totals"))
 
 
