@@ -5,6 +5,9 @@ text.  Two phrases of k words that start at adjacent places make one of k + 1 wo
 relation is merged with itself, one place further on.  The new phrases are counted as groups,
 and only places of frequent ones are kept to be extended again, since no part of a frequent
 phrase is rarer than the phrase.
+
+Places are kept by a bitmap of the frequent phrases.  Its size is fixed, so it can go to every
+task.  It keeps some rare phrases too, but counts are exact and leave those out.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +28,15 @@ from foldstack.session import work_path
 RUN_WORDS = 4_000_000
 # Counted phrases in a batch.
 BATCH_PHRASES = 100_000
+# Places in the bitmap of frequent phrases: 4 MB, a power of two.
+FILTER_BITS = 1 << 25
+# Bits in a row of Spark's bitmaps.
+_ROW_BITS = 32768
 NOWHERE = -1
 
-# A level's table holds two kinds of rows.  One row for each run has `codes`: the numbers of the
-# phrases that start at its places, with NOWHERE between places that are not adjacent.  The
-# others count the candidates of the next level in a run; `code` tells how to find them there.
-LEVEL = "run long, grp string, codes array<int>, code long, phrase binary, n long"
+# One row for each run of text.  `codes` has the number in `phrases` of the phrase that starts at
+# each place, and NOWHERE between places that are not adjacent.
+RELATION = "grp string, codes array<int>, phrases array<binary>"
 
 _BREAK = b"."
 _BYTES = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" " + _BREAK * 9)
@@ -47,36 +53,22 @@ class _Codes(dict):
         return code
 
 
-def _rows(run: int, group: str, codes: np.ndarray, candidates: np.ndarray, phrases: pa.Array,
-          counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A run's places and its counted candidates."""
-    def batch(size: int, *columns: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([run] * size, pa.int64()), pa.array([group] * size, pa.string()), *columns],
-            names=["run", "grp", "codes", "code", "phrase", "n"])
-
-    places = pa.array([codes], pa.list_(pa.int32()))
-    yield batch(1, places, *(pa.nulls(1, t) for t in (pa.int64(), pa.binary(), pa.int64())))
-    for start in range(0, len(candidates), BATCH_PHRASES):
-        part = slice(start, start + BATCH_PHRASES)
-        yield batch(len(candidates[part]), pa.nulls(len(candidates[part]), places.type),
-                    pa.array(candidates[part], pa.int64()), phrases[part], pa.array(counts[part], pa.int64()))
+def _run(group: str, codes: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
+    ends = pa.array([0, len(phrases)], pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array([group], pa.string()), pa.array([codes], pa.list_(pa.int32())),
+         pa.ListArray.from_arrays(ends, phrases)], names=["grp", "codes", "phrases"])
 
 
 def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of text as numbered words, and the counts of the words."""
-    number = TaskContext.get().partitionId() << 32
+    """The relation of all words."""
     held: dict[str, tuple[_Codes, list[np.ndarray]]] = {}
     size = 0
 
     def stored() -> Iterator[pa.RecordBatch]:
-        nonlocal number
         for group, (words, places) in held.items():
-            codes = np.concatenate(places)
             del words[_BREAK]
-            counts = np.bincount(codes[codes >= 0], minlength=len(words))
-            yield from _rows(number, group, codes, np.arange(len(words)), pa.array(words, pa.binary()), counts)
-            number += 1
+            yield _run(group, np.concatenate(places), pa.array(words, pa.binary()))
         held.clear()
 
     for batch in batches:
@@ -93,32 +85,79 @@ def _word_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from stored()
 
 
-def _merged(codes: np.ndarray) -> np.ndarray:
-    """For each place, the pair of phrases that start there and one further on, or NOWHERE."""
-    here, beside = codes[:-1].astype(np.int64), codes[1:]
-    return np.where((here >= 0) & (beside >= 0), here * (codes.max(initial=0) + 1) + beside, NOWHERE)
+def _merged(codes: np.ndarray, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Places where one phrase starts next to another, and the pair there as one number."""
+    starts = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
+    return starts, codes[starts].astype(np.int64) * len(phrases) + codes[starts + 1]
+
 
+def _texts(pairs: np.ndarray, phrases: pa.Array) -> pa.Array:
+    """The phrases one word longer that pairs of adjacent ones make."""
+    first, second = np.divmod(pairs, max(len(phrases), 1))
+    lasts = pa.array([p.rpartition(b" ")[2] for p in phrases.to_pylist()], pa.binary())
+    return pc.binary_join_element_wise(phrases.take(pa.array(first)), lasts.take(pa.array(second)), b" ")
 
-def _extended(words: int):
-    """Keeps the places of frequent phrases of ``words`` words and counts longer candidates."""
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _counted(words: int):
+    """Counts phrases of ``words`` words in each run of the relation below."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, codes, phrases in zip(*batch.columns):
+                codes, texts = codes.values.to_numpy(), phrases.values
+                if words == 1:
+                    counts = np.bincount(codes[codes >= 0], minlength=len(texts))
+                else:
+                    pairs, counts = np.unique(_merged(codes, texts)[1], return_counts=True)
+                    texts = _texts(pairs, texts)
+                for start in range(0, len(texts), BATCH_PHRASES):
+                    part = texts[start:start + BATCH_PHRASES]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([group.as_py()] * len(part), pa.string()), part,
+                         pa.array(counts[start:start + len(part)], pa.int64())], names=["grp", "phrase", "n"])
+    return count
+
+
+def _frequent_bits(frequent: DataFrame, words: int) -> bytes:
+    """A bitmap with a bit for every frequent phrase, found by the hashes of its two ends."""
+    place = F.xxhash64("phrase")
+    if words > 1:
+        parts = F.split("phrase", " ")
+        place = F.xxhash64(_part(parts, 1, words - 1)).bitwiseXOR(
+            F.shiftleft(F.xxhash64(_part(parts, 2, words - 1)), 1))
+    place = place.bitwiseAND(FILTER_BITS - 1) + 1
+    rows = (frequent.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("row"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    bitmap = bytearray(FILTER_BITS // 8)
+    for row in rows:
+        start = (row["row"] - 1) * _ROW_BITS // 8
+        bitmap[start:start + len(row["bits"])] = row["bits"]
+    return bytes(bitmap)
+
+
+def _kept(words: int, bitmap: bytes):
+    """The relation of phrases of ``words`` words that have a bit, from the one below."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(bitmap, np.uint8)
         for batch in batches:
-            for run, group, codes, kept in zip(*batch.columns):
-                places = codes.values.to_numpy()
-                places = places if words == 1 else _merged(places)
-                kept = kept.values.take(pc.sort_indices(kept.values.field(0)))
-                known, phrases = kept.field(0).to_numpy(), kept.field(1)
-                found = np.minimum(np.searchsorted(known, places), len(known) - 1)
-                codes = np.where(known[found] == places, found, NOWHERE).astype(np.int32)
-                codes = codes[(codes >= 0) | (np.roll(codes, 1) >= 0)]
-                pairs = _merged(codes)
-                pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
-                first, second = np.divmod(pairs, codes.max(initial=0) + 1)
-                lasts = pa.array([p.rpartition(b" ")[2] for p in phrases.to_pylist()], pa.binary())
-                longer = pc.binary_join_element_wise(phrases.take(pa.array(first)),
-                                                     lasts.take(pa.array(second)), b" ")
-                yield from _rows(run.as_py(), group.as_py(), codes, pairs, longer, counts)
-    return extend
+            for group, codes, phrases in zip(*batch.columns):
+                codes, texts = codes.values.to_numpy(), phrases.values
+                hashes = np.array([xxhash.xxh64_intdigest(p, 42) for p in texts.to_pylist()], np.uint64)
+                if words == 1:
+                    starts = np.flatnonzero(codes >= 0)
+                    pairs, place = codes[starts], hashes[codes[starts]]
+                else:
+                    starts, pairs = _merged(codes, texts)
+                    place = hashes[codes[starts]] ^ (hashes[codes[starts + 1]] << np.uint64(1))
+                place = (place & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                good = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                if not good.any():
+                    continue
+                pairs, code = np.unique(pairs[good], return_inverse=True)
+                kept = np.full(len(codes) + 1, NOWHERE, np.int32)
+                kept[starts[good]] = code
+                kept = kept[(kept >= 0) | (np.roll(kept, 1) >= 0)]  # one NOWHERE parts as well as many
+                yield _run(group.as_py(), kept, texts.take(pa.array(pairs)) if words == 1 else _texts(pairs, texts))
+    return keep
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
@@ -136,24 +175,20 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit(no_group)).alias("grp"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     root = work_path(spark, "phrases")
-    level = map_batches(rows, _word_runs, LEVEL)
+    relation = map_batches(rows, _word_runs, RELATION)
     for words in range(1, max_words + 1):
-        level.write.option("compression", "zstd").parquet(f"{root}/level-{words}")
-        level = spark.read.parquet(f"{root}/level-{words}")
-        groups = level.filter("n IS NOT NULL").select("run", "grp", "code", "phrase", "n")
+        relation.write.option("compression", "zstd").parquet(f"{root}/relation-{words}")
+        relation = spark.read.parquet(f"{root}/relation-{words}")
+        counted = map_batches(relation, _counted(words), "grp string, phrase binary, n long")
         if words == 1:
-            groups.groupBy("grp").agg(F.sum("n").alias("total")).write.parquet(f"{root}/totals")
-        (groups.groupBy("grp", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-         .write.parquet(f"{root}/frequent/words={words}"))
+            counted.groupBy("grp").agg(F.sum("n").alias("total")).write.parquet(f"{root}/totals")
+        (counted.groupBy("grp", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
+         .filter(F.col("n") >= min_count).write.parquet(f"{root}/frequent/words={words}"))
         frequent = spark.read.parquet(f"{root}/frequent/words={words}")
         if words == max_words or frequent.isEmpty():
             break
-        kept = (groups.join(frequent, ["grp", "phrase"], "left_semi")
-                .groupBy("run").agg(F.collect_list(F.struct("code", "phrase")).alias("kept")))
-        runs = level.filter("codes IS NOT NULL").select("run", "grp", "codes").join(kept, "run")
-        level = map_batches(runs.select("run", "grp", "codes", "kept"), _extended(words), LEVEL)
-    return (spark.read.parquet(f"{root}/frequent")
-            .select("grp", F.col("phrase").cast("string").alias("phrase"), "words", "n"),
+        relation = map_batches(relation, _kept(words, _frequent_bits(frequent, words)), RELATION)
+    return (spark.read.parquet(f"{root}/frequent").select("grp", "phrase", "words", "n"),
             spark.read.parquet(f"{root}/totals"))
 
 

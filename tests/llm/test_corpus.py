@@ -163,3 +163,4 @@ def test_written_shards_hold_whole_rows(spark, odd_docs, tmp_path):
     placed = {r.doc_id: r.shard for r in sharding.shard_manifest(odd_docs, 4).collect()}
     assert sorted(map(str, back.select("doc_id", "text", "id").collect())) == sorted(map(str, odd_docs.collect()))
     assert all(placed[r.doc_id] == r.shard for r in back.collect())
+
