@@ -19,6 +19,26 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn(key, F.lit(1)).join(small, key, "inner").drop(key)
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int,
+                spread: F.Column) -> DataFrame:
+    """Left join in which the left rows of one key are dealt to ``salts`` tasks.
+
+    ``spread`` is a whole number that differs between the left rows of a key.
+    Every right row is repeated once for each salt, so ``right`` should have few
+    rows for each key.  Null keys match null keys.
+    """
+    right = right.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                         *[c for c in right.columns if c not in keys])
+    condition = F.lit(True)
+    if salts > 1:
+        left = left.withColumn("_salt", F.pmod(spread, F.lit(salts)).cast("int"))
+        right = right.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        condition = F.col("_salt") == F.col("_part")
+    for k in keys:
+        condition = condition & left[k].eqNullSafe(right[f"_{k}"])
+    return left.join(right, condition, "left").drop("_salt", "_part", *[f"_{k}" for k in keys])
+
+
 def attach_group_stats(df: DataFrame, stats: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Left-join per-group statistics; a global statistic when ``groups`` is empty."""
     groups = list(groups)

@@ -5,8 +5,8 @@ whose preprocessing (category indexing, imputation, one-hot and scaling for
 linear models) is fitted together with the learner -- so cross-validation fits
 preprocessing inside each fold, never on held-out rows.
 
-Tree learners take raw indexed categories (``maxBins`` covers the category
-count); linear learners take one-hot categories and standardised numbers.
+Tree learners take raw indexed categories (raise ``maxBins`` above the usual
+``TREE_BINS`` where a column has more categories); linear learners take one-hot categories and standardised numbers.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from pyspark.ml.feature import (Imputer, OneHotEncoder, StandardScaler, StringIn
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
 SEED = 127
+TREE_BINS = 64
 
 # Regressor settings by name.  Three boosted-tree settings, a random forest and
 # randomised trees (no bootstrap, a third of the features per split).
 REGRESSORS = {
-    "gbt": dict(kind="gbt", maxIter=20, maxDepth=4, stepSize=0.15, subsamplingRate=0.8),
-    "gbt_a": dict(kind="gbt", maxIter=20, maxDepth=3, stepSize=0.1, subsamplingRate=0.8),
-    "gbt_b": dict(kind="gbt", maxIter=15, maxDepth=5, stepSize=0.08, subsamplingRate=0.7),
-    "gbt_c": dict(kind="gbt", maxIter=25, maxDepth=2, stepSize=0.2, subsamplingRate=0.9),
+    "gbt": dict(kind="gbt", maxIter=40, maxDepth=4, stepSize=0.15, subsamplingRate=0.8),
+    "gbt_a": dict(kind="gbt", maxIter=40, maxDepth=3, stepSize=0.1, subsamplingRate=0.8),
+    "gbt_b": dict(kind="gbt", maxIter=40, maxDepth=5, stepSize=0.08, subsamplingRate=0.7),
+    "gbt_c": dict(kind="gbt", maxIter=40, maxDepth=2, stepSize=0.2, subsamplingRate=0.9),
     "forest": dict(kind="forest", numTrees=60, maxDepth=8, featureSubsetStrategy="auto"),
     "extra": dict(kind="forest", numTrees=60, maxDepth=10, bootstrap=False,
                   featureSubsetStrategy="onethird"),
@@ -40,14 +41,16 @@ def make_regressor(name: str, label: str = "label", features: str = "features",
     spec = dict(REGRESSORS[name])
     spec.update(overrides)
     kind = spec.pop("kind")
+    if kind != "linear":
+        spec.setdefault("maxBins", TREE_BINS)
     common = dict(labelCol=label, featuresCol=features, predictionCol=prediction)
     if kind == "gbt":
-        est = GBTRegressor(seed=SEED, maxBins=64, validationTol=0.001, **common, **spec)
+        est = GBTRegressor(seed=SEED, validationTol=0.001, **common, **spec)
         if validation:
             est = est.setValidationIndicatorCol(validation)
         return est
     if kind == "forest":
-        return RandomForestRegressor(seed=SEED, maxBins=64, **common, **spec)
+        return RandomForestRegressor(seed=SEED, **common, **spec)
     if kind == "linear":
         return LinearRegression(**common, **spec)
     raise ValueError(f"unknown learner kind {kind}")
@@ -88,19 +91,14 @@ def regression_pipeline(name: str, numeric: Sequence[str], categorical: Sequence
 
 
 def classifier_pipeline(kind: str, numeric: Sequence[str], categorical: Sequence[str],
-                        label: str = "label_idx") -> Pipeline:
+                        label: str = "label_idx", max_bins: int = TREE_BINS) -> Pipeline:
     """Multiclass classifiers with a probability column: forest or logistic."""
     if kind == "forest":
         est = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=60, maxDepth=8,
-                                     maxBins=64, seed=SEED)
+                                     maxBins=max_bins, seed=SEED)
         return Pipeline(stages=prep_stages(numeric, categorical, False) + [est])
     if kind == "logistic":
         est = LogisticRegression(labelCol=label, featuresCol="features", family="multinomial",
                                  regParam=0.05, maxIter=100)
         return Pipeline(stages=prep_stages(numeric, categorical, True) + [est])
     raise ValueError(f"unknown classifier {kind}")
-
-
-def input_names(numeric: Sequence[str], categorical: Sequence[str]) -> list[str]:
-    """Source column of each slot of a tree pipeline's feature vector."""
-    return list(numeric) + list(categorical)

@@ -11,6 +11,9 @@ whole group to one task.  These operators rank without that bottleneck:
 4. per-bucket counts, summed in bucket order, give each bucket's offset.
 
 The split points only balance the work; the ranks are exact whatever they are.
+Rows are stored together with their buckets, in the shared checkpoint folder:
+every later step must see the same buckets and the same values, even where a
+computed average or a split point would come out differently the next time.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldstack.operators.common import attach_group_stats, group_or_global
+from foldstack.session import stored
 
 DEFAULT_BUCKETS = 64
 
@@ -58,7 +62,7 @@ def row_positions(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (
     """
     groups = list(groups)
     first = order[0]
-    b = _with_bucket(df, first, groups, buckets)
+    b = stored(_with_bucket(df, first, groups, buckets), "ranking")
     win = Window.partitionBy(*groups, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     b = b.withColumn("_in_bucket", F.row_number().over(win) - 1)
     offsets = _bucket_offsets(b, F.lit(1), groups)
@@ -67,6 +71,31 @@ def row_positions(df: DataFrame, order: Sequence[str], groups: Sequence[str] = (
             .drop("_bucket", "_in_bucket", "_offset"))
 
 
+def sorted_positions(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
+    """Add the 0-based position of each row in ``order``, for keys of any type.
+
+    Spark's range-partitioned sort puts the rows in order, and each partition's
+    first position follows from the sizes of those before it.  Give a unique
+    final key for positions that do not depend on partitioning.
+    """
+    rows = stored(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "sorted")
+    rows = rows.withColumn("_part", F.shiftright("_row", 33)).withColumn("_row", F.col("_row").bitwiseAND((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = rows.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    return rows.join(firsts, "_part").withColumn(out, F.col("_first") + F.col("_row")).drop("_part", "_row", "_first")
+
+
+def top_rows(df: DataFrame, groups: Sequence[str], order: Sequence, k: int, out: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, ranked from 1.
+
+    Spark keeps at most ``k`` rows of a group in each task before it shuffles
+    them, so a very large group stays spread over its tasks.
+    """
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return df.withColumn(out, place).where(F.col(out) <= k)
+
+
 def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
                 sums: dict[str, Column] | None = None,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -82,12 +111,12 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*groups, value)
                .agg(F.count(F.lit(1)).alias("cnt"), *[e.alias(k) for k, e in sums.items()]))
-    b = _with_bucket(counted, value, groups, buckets)
+    b = stored(_with_bucket(counted, value, groups, buckets), "ranking")
     win = (Window.partitionBy(*groups, "_bucket").orderBy(value)
            .rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumn("_below", F.coalesce(F.sum("cnt").over(win), F.lit(0)))
     offsets = _bucket_offsets(b, F.col("cnt"), groups)
-    stats = group_or_global(counted, groups).agg(F.sum("cnt").alias("group_n"), F.count(F.lit(1)).alias("group_distinct"))
+    stats = group_or_global(b, groups).agg(F.sum("cnt").alias("group_n"), F.count(F.lit(1)).alias("group_distinct"))
     ranked = (b.join(offsets, groups + ["_bucket"], "left")
               .withColumn("avg_rank", F.col("_offset") + F.col("_below") + (F.col("cnt") + 1) / 2.0)
               .drop("_bucket", "_below", "_offset"))
@@ -97,6 +126,7 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (),
 def average_rank(df: DataFrame, value: str, groups: Sequence[str] = (),
                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Attach ``avg_rank``, ``group_n`` and ``group_distinct`` to every row."""
+    df = stored(df, "ranked-rows")
     ranks = value_ranks(df, value, groups, buckets=buckets).drop("cnt")
     return df.join(ranks, list(groups) + [value], "left")
 

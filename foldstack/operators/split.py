@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldstack.operators.common import attach_group_stats, attach_one_row, group_or_global
-from foldstack.operators.ranking import row_positions
+from foldstack.operators.ranking import row_positions, sorted_positions
 
 
 def seeded_hash(seed: int, *cols) -> F.Column:
@@ -35,6 +35,21 @@ def stratified_folds(df: DataFrame, key: str, stratum: str | None, k: int = 5,
     return pos.withColumn(out, (F.col("_pos") % k + 1).cast("int")).drop("_h", "_pos")
 
 
+def contiguous_folds(df: DataFrame, key: str, k: int = 5, out: str = "fold") -> DataFrame:
+    """Cut rows in the order of ``key`` into ``k`` consecutive folds, with their ``position``.
+
+    The first N mod k of N rows' folds hold one row more than the others.
+    Nothing is random, and the order and partitioning of the input don't matter.
+    """
+    rows = sorted_positions(df, [key])
+    rows = attach_one_row(rows, rows.groupBy().agg(F.count(F.lit(1)).alias("_n")))
+    larger, size = F.col("_n") % k, F.floor(F.col("_n") / k)
+    in_larger = larger * (size + 1)
+    fold = F.when(F.col("position") < in_larger, F.floor(F.col("position") / (size + 1))).otherwise(
+        larger + F.floor((F.col("position") - in_larger) / size))
+    return rows.withColumn(out, (fold + 1).cast("int")).drop("_n")
+
+
 def stratified_holdout(df: DataFrame, key: str, stratum: str | None, share: float = 0.2,
                        seed: int = 127, out: str = "part",
                        labels: tuple[str, str] = ("train", "valid")) -> DataFrame:

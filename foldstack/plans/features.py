@@ -1,9 +1,10 @@
 """The per-car feature table: one model-ready row per car from five tables.
 
-Plan shape (one lazy DataFrame):
+:func:`stored_car_features` keeps finished tables for later jobs.  How one is built:
 
 * rides are deduplicated, cleaned, joined to car and driver attributes and
-  imputed (:func:`foldstack.plans.rides.enrich_rides`);
+  imputed (:func:`foldstack.plans.rides.enrich_rides`), then stored, because
+  several aggregations read them;
 * one aggregation per fact table -- rides never meet repairs, so there is no
   rides x repairs blow-up: a statistic grid of 14 ride measures, driver
   summaries, repair summaries and a work-type pivot;
@@ -24,9 +25,10 @@ from foldstack.functions.columns import adjusted_skewness, clean_name
 from foldstack.operators.aggregate import STAT_FUNCS, stat_grid
 from foldstack.plans.predictions import classification_test_rows
 from foldstack.plans.rides import car_fix_summary_frame, enrich_rides
-from foldstack.session import cut_lineage
+from foldstack.session import checkpoint_root, cut_lineage, stored
 from foldstack.sources.tables import (CAR_COLUMNS, all_cars, read_rides, read_submits,
                                       read_table)
+from foldstack.sources.table_store import stored_table
 
 RIDE_MEASURES = ["rating", "ride_duration", "ride_cost", "speed_avg", "speed_max", "stop_times",
                  "distance", "refueling", "user_ride_quality", "deviation_normal",
@@ -89,8 +91,8 @@ def constant_columns(train_rows: DataFrame, cols: Sequence[str]) -> list[str]:
 def build_car_features(spark: SparkSession, data_dir: str, prior_run: int | None = 31,
                        funcs: Sequence[str] = STAT_FUNCS, drop_constant: bool = True) -> DataFrame:
     cars = labelled_cars(spark, data_dir)
-    enriched = enrich_rides(read_rides(spark, data_dir), all_cars(spark, data_dir),
-                            read_table(spark, data_dir, "driver_info"))
+    enriched = stored(enrich_rides(read_rides(spark, data_dir), all_cars(spark, data_dir),
+                                   read_table(spark, data_dir, "driver_info")), "enriched-rides")
     fixes = read_table(spark, data_dir, "fix_info")
     # Pivot values are fitted once: the distinct work types (a category list).
     work_types = sorted(r[0] for r in fixes.select("work_type").where(F.col("work_type").isNotNull())
@@ -114,6 +116,30 @@ def build_car_features(spark: SparkSession, data_dir: str, prior_run: int | None
     return renamed
 
 
+# Tables that a car's features are made from.
+FEATURE_INPUTS = ["car_train", "car_test", "rides_info", "driver_info", "fix_info", "model_submits"]
+# To be raised whenever the features are computed differently, so that no older table is reused.
+FEATURE_VERSION = 1
+
+
+def stored_car_features(spark: SparkSession, data_dir: str, store: str | None = None,
+                        rebuild: bool = False, prior_run: int | None = 31,
+                        funcs: Sequence[str] = STAT_FUNCS, drop_constant: bool = True) -> tuple[DataFrame, bool]:
+    """The feature table, and whether it was built by this call.
+
+    A complete table that was stored for the same input rows and settings is
+    read instead of computing features again, unless ``rebuild`` is set.
+    ``store`` is a folder shared by all executors; without one, tables are kept
+    under ``spark.checkpoint.dir``.
+    """
+    settings = {"version": FEATURE_VERSION, "prior_run": prior_run, "funcs": list(funcs),
+                "drop_constant": drop_constant}
+    inputs = {name: read_table(spark, data_dir, name) for name in FEATURE_INPUTS}
+    return stored_table(
+        spark, store or f"{checkpoint_root(spark)}/foldstack/car-features", inputs, settings,
+        lambda: build_car_features(spark, data_dir, prior_run, funcs, drop_constant), rebuild)
+
+
 def car_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: the full feature table of training and test cars."""
     return build_car_features(spark, data_dir)

@@ -2,9 +2,9 @@
 out-of-fold prediction, stacking, holdout blending, pseudo-labelling, search,
 feature importance and automatic ensembles.
 
-Every job builds the feature table once (targets of the cars being scored are
-never features), checkpoints it to the shared folder, assigns reproducible
-stratified folds and then runs ordinary ``pyspark.ml`` fits.
+Jobs share one stored feature table (targets of the cars being scored are never
+features); it is built anew only when its inputs or settings changed.  Each job
+assigns reproducible stratified folds and then runs ordinary ``pyspark.ml`` fits.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ import json
 import random
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldstack.functions.columns import clip_negative
 from foldstack.operators import ensemble
-from foldstack.operators.learners import regression_pipeline
+from foldstack.operators.learners import TREE_BINS, learner_kind, regression_pipeline
 from foldstack.operators.ranking import row_positions
 from foldstack.operators.split import stratified_folds, stratified_holdout
 from foldstack.operators.validate import (fold_mean, fold_rmse, oof_predict, overall_rmse,
                                           run_parallel)
-from foldstack.plans.features import build_car_features
+from foldstack.plans.features import stored_car_features
 from foldstack.plans.predictions import regression_test_predictions
 from foldstack.session import cut_lineage, work_path
 from foldstack.sources import run_log
@@ -34,6 +34,7 @@ from foldstack.sources.tables import read_submits
 ID_COLUMNS = {"car_id", "split", "target_reg", "target_class", "label", "fold", "part"}
 CATEGORICAL = ["model", "car_type", "fuel_type", "mode_work_type"]
 SEED = 127
+ROWS_PER_TASK = 10_000
 
 
 @dataclass
@@ -42,13 +43,14 @@ class ModelData:
     test: DataFrame       # car_id, features...
     numeric: list
     categorical: list
+    max_bins: int = TREE_BINS  # enough for the column with the most categories
 
 
 def model_data(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED,
                with_class_feature: bool = False) -> ModelData:
-    """Feature table split into training (with folds) and test frames, checkpointed."""
-    table = build_car_features(spark, data_dir, prior_run=None,
-                               funcs=("median", "max", "min", "std", "skew", "sum", "mean"))
+    """Stored feature table split into training (with folds) and test frames, checkpointed."""
+    table, _ = stored_car_features(spark, data_dir, prior_run=None,
+                                   funcs=("median", "max", "min", "std", "skew", "sum", "mean"))
     cats = [c for c in CATEGORICAL if c in table.columns]
     if with_class_feature:
         cats = cats + ["target_class"]
@@ -61,19 +63,21 @@ def model_data(spark: SparkSession, data_dir: str, k: int = 5, seed: int = SEED,
         .dropDuplicates(["car_id"])
     train = stratified_folds(train, "car_id", "target_class", k, seed)
     test = table.where(F.col("split") == "test").select("car_id", *cats, *cast).dropDuplicates(["car_id"])
-    return ModelData(cut_lineage(train), cut_lineage(test), numeric, cats)
+    n_rows, *sizes = table.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in cats]).first()
+    # Fits scan the rows again and again, so a small table should not be cut into many tasks.
+    tasks = 1 + n_rows // ROWS_PER_TASK
+    return ModelData(cut_lineage(train.repartition(tasks)), cut_lineage(test.repartition(tasks)), numeric, cats,
+                     max(TREE_BINS, 1 + max(sizes)))
 
 
 def _pipeline(name: str, data: ModelData, validation: str | None = None, label: str = "label",
               **overrides):
+    if learner_kind(name) != "linear":
+        overrides = {"maxBins": data.max_bins, **overrides}
     return lambda: regression_pipeline(name, data.numeric, data.categorical, label=label,
                                        validation=validation, **overrides)
 
 
-def _target_std(train: DataFrame, label: str = "label") -> float:
-    return float(train.groupBy().agg(F.stddev_pop(label).alias("s")).first()["s"])
-
-
 def _log_rows(scores: DataFrame, run_num: int, mdl: str) -> DataFrame:
     return scores.select(F.lit(run_num).cast("int").alias("num"), F.lit(mdl).alias("mdl"),
                          F.col("fold").cast("int").alias("fold"), F.col("rmse").alias("mdl_score"),
@@ -172,8 +176,8 @@ class StackedRegressor:
             self.meta_oof, _, _ = oof_predict(self.meta_train, None, make, self.k)
         else:
             self.meta_model = None
-            self.meta_oof = self.meta_train.select(
-                "car_id", "fold", sum(F.col(n) for n in names) / len(names)).toDF("car_id", "fold", "prediction")
+            mean = sum(F.col(n) for n in names) / len(names)
+            self.meta_oof = self.meta_train.select("car_id", "fold", mean.alias("prediction"))
         return self
 
     def predict(self) -> DataFrame:
@@ -186,10 +190,12 @@ class StackedRegressor:
 
 
 def stacked_breakdown_regressor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fit the stack, log its cross-validated error, and write meta-features and submission."""
     work_dir = work_dir or work_path(spark, "stacked_regressor")
     data = model_data(spark, data_dir)
     stack = StackedRegressor().fit(data)
     stack.meta_train.write.mode("overwrite").parquet(f"{work_dir}/meta_features")
+    run_log.append_run_log(_log_rows(fold_rmse(stack.meta_oof, data.train), 1, "stack"), f"{work_dir}/run_log")
     result = stack.predict()
     result.write.mode("overwrite").parquet(f"{work_dir}/submission")
     return spark.read.parquet(f"{work_dir}/submission")
@@ -197,12 +203,14 @@ def stacked_breakdown_regressor(spark: SparkSession, data_dir: str, work_dir: st
 
 def multilevel_stack_regressor(spark: SparkSession, data_dir: str,
                                levels: Sequence[Sequence[str]] = (("gbt", "forest", "linear"), ("linear",)),
-                               k: int = 5, restacking: bool = True) -> DataFrame:
+                               k: int = 5, restacking: bool = True, work_dir: str | None = None) -> DataFrame:
     """Levels of regressors on the out-of-fold predictions of the level below.
 
     Test inputs of level k come from level k-1 models refitted on all training
-    cars.  Each level's prediction tables are checkpointed.
+    cars.  Each level's prediction tables are checkpointed, and the submission is
+    written to ``{work_dir}/submission``.
     """
+    work_dir = work_dir or work_path(spark, "multilevel_stack")
     data = model_data(spark, data_dir, k)
     train, test = data.train, data.test
     numeric, cats = list(data.numeric), list(data.categorical)
@@ -211,8 +219,11 @@ def multilevel_stack_regressor(spark: SparkSession, data_dir: str,
         added = []
         for name in level:
             col = f"l{depth}_{name}"
-            make = lambda name=name, numeric=numeric, cats=cats: regression_pipeline(name, numeric, cats)
-            oof, _, _ = oof_predict(train, None, make, k)
+            make = _pipeline(name, replace(data, numeric=numeric, categorical=cats))
+            if depth == len(levels) - 1:  # nothing is trained on the last level's predictions
+                oof = train.select("car_id", F.lit(None).cast("double").alias("prediction"))
+            else:
+                oof, _, _ = oof_predict(train, None, make, k)
             full = make().fit(train)
             tp = full.transform(test).select("car_id", F.col("prediction").alias(col))
             new_train = new_train.join(oof.select("car_id", F.col("prediction").alias(col)), "car_id")
@@ -228,7 +239,8 @@ def multilevel_stack_regressor(spark: SparkSession, data_dir: str,
             numeric = added
         if depth == len(levels) - 1:
             last = added[0]
-            return test.select("car_id", clip_negative(last).alias("target_reg"))
+            test.select("car_id", clip_negative(last).alias("target_reg")).write.parquet(f"{work_dir}/submission")
+            return spark.read.parquet(f"{work_dir}/submission")
     raise ValueError("levels must not be empty")
 
 
@@ -330,7 +342,7 @@ def _setting_pipeline(setting: dict, data: ModelData, stage: int):
             params["maxIter"] = max(2, params["maxIter"] // 4)
         else:
             params["numTrees"] = max(2, params["numTrees"] // 4)
-    return regression_pipeline(name, data.numeric, data.categorical, **params)
+    return regression_pipeline(name, data.numeric, data.categorical, maxBins=data.max_bins, **params)
 
 
 def regressor_search(spark: SparkSession, data_dir: str, trials: int = 50, seed: int = SEED,
@@ -377,10 +389,15 @@ def regressor_search(spark: SparkSession, data_dir: str, trials: int = 50, seed:
 
 # ------------------------------------------------------------ importance
 
-def feature_importance_select(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
-    """Random-forest importances per source column, scaled to sum to 100, thresholded."""
+def feature_importance_select(spark: SparkSession, data_dir: str, threshold: float = 0.2,
+                              work_dir: str | None = None) -> DataFrame:
+    """Random-forest importances per source column, scaled to sum to 100, thresholded.
+
+    The table is stored as ``{work_dir}/importance`` and read back.
+    """
+    work_dir = work_dir or work_path(spark, "feature_importance")
     data = model_data(spark, data_dir, with_class_feature=True)
-    pipe = regression_pipeline("forest", data.numeric, data.categorical)
+    pipe = regression_pipeline("forest", data.numeric, data.categorical, maxBins=data.max_bins)
     model = pipe.fit(data.train)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     names = list(data.numeric) + list(data.categorical)
@@ -389,9 +406,10 @@ def feature_importance_select(spark: SparkSession, data_dir: str, threshold: flo
     table = spark.createDataFrame(rows, "feature string, importance double")
     ranked = row_positions(table.withColumn("_o", -F.col("importance")), ["_o", "feature"], [], out="_p",
                            buckets=1)
-    return ranked.select("feature", "importance", (F.col("_p") + 1).cast("int").alias("rank"),
-                         ((F.col("importance") > threshold) | (F.col("feature") == "target_class"))
-                         .alias("kept"))
+    ranked.select("feature", "importance", (F.col("_p") + 1).cast("int").alias("rank"),
+                  ((F.col("importance") > threshold) | (F.col("feature") == "target_class"))
+                  .alias("kept")).write.parquet(f"{work_dir}/importance")
+    return spark.read.parquet(f"{work_dir}/importance")
 
 
 # ------------------------------------------------------------ auto ensemble
@@ -412,8 +430,7 @@ def auto_ensemble(spark: SparkSession, data_dir: str, learners: Sequence[str] =
     for name in learners:
         if oofs and time.monotonic() - start > budget_seconds:
             break
-        make = lambda name=name: regression_pipeline(name, data.numeric, data.categorical)
-        oof, test_preds, _ = oof_predict(train, data.test, make, k)
+        oof, test_preds, _ = oof_predict(train, data.test, _pipeline(name, data), k)
         oofs.append(oof.withColumn("run", F.lit(name)))
         tests.append(fold_mean(test_preds).withColumn("run", F.lit(name)))
     long_oof, long_test = oofs[0], tests[0]

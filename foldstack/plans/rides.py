@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from foldstack.functions.dates import (normalize_date_text, plausible_date, repair_date)
 from foldstack.operators.aggregate import top_by_count
-from foldstack.operators.common import attach_one_row
-from foldstack.session import work_path
+from foldstack.operators.common import attach_one_row, salted_join
+from foldstack.session import stored, work_path
 from foldstack.sources.tables import RIDES_SCHEMA, all_cars, read_rides, read_table
 
 RIDE_OUTPUT = ["ride_id", "user_id", "car_id", "ride_date", "model", "car_type", "fuel_type", "age",
@@ -65,7 +65,7 @@ def ride_load_validate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # ------------------------------------------------------------ enrichment
 
-def enrich_rides(rides: DataFrame, cars: DataFrame, drivers: DataFrame) -> DataFrame:
+def enrich_rides(rides: DataFrame, cars: DataFrame, drivers: DataFrame, salts: int = 1) -> DataFrame:
     """Attach car and driver attributes, clean dates, fill accident time and impute.
 
     ``user_ride_quality`` nulls take the first available group mean over
@@ -77,24 +77,35 @@ def enrich_rides(rides: DataFrame, cars: DataFrame, drivers: DataFrame) -> DataF
     partial aggregation collapses a hot driver's rides early -- rolled up to
     the three levels, and joined back once on the combined key, so a driver
     holding a tenth of all rides is spread over the models they drove.
+
+    Where that isn't enough, ``salts`` divides the rides of every group into so
+    many parts: parts are summed on their own before their sums and counts are
+    added up, and both joins on the driver deal the parts to tasks of their own.
+    The number of parts changes no value.
     """
+    if salts < 1:
+        raise ValueError("salts must be at least 1")
+    spread = F.xxhash64("ride_id")
     car_attrs = cars.select("car_id", "model", "car_type", "fuel_type")
-    driver_attrs = drivers.select("user_id", "age", "sex", "user_rating", "user_rides",
+    driver_attrs = drivers.where(F.col("user_id").isNotNull()).select("user_id", "age", "sex", "user_rating", "user_rides",
                                   "user_time_accident", F.lit(True).alias("_known_driver"))
     base = (rides.dropDuplicates()
             .withColumn("ride_date", normalize_date_text("ride_date"))
-            .join(car_attrs, "car_id", "left")
-            .join(driver_attrs, "user_id", "left")
+            .join(car_attrs, "car_id", "left"))
+    base = (salted_join(base, driver_attrs, ["user_id"], salts, spread)
             .withColumn("user_time_accident",
                         F.when(F.col("_known_driver") & F.col("user_time_accident").isNull(), F.lit(-1.0))
                         .otherwise(F.col("user_time_accident"))))
     ratio_ok = F.col("speed_max").isNotNull() & F.col("speed_avg").isNotNull() & (F.col("speed_avg") != 0)
     ratio = F.when(ratio_ok, F.col("speed_max") / F.col("speed_avg"))
     grain = ["user_id", "model", "car_type"]
-    sums = (base.groupBy(*grain).agg(
-        F.sum("user_ride_quality").alias("q_s"), F.count("user_ride_quality").alias("q_n"),
-        F.sum(ratio).alias("r_s"), F.count(ratio).alias("r_n"),
-        F.sum("speed_max").alias("m_s"), F.count("speed_max").alias("m_n")))
+    measures = {"q": F.col("user_ride_quality"), "r": ratio, "m": F.col("speed_max")}
+    part = [F.pmod(spread, F.lit(salts))] if salts > 1 else []
+    sums = base.groupBy(*grain, *part).agg(
+        *[F.sum(x).alias(f"{m}_s") for m, x in measures.items()],
+        *[F.count(x).alias(f"{m}_n") for m, x in measures.items()])
+    if salts > 1:
+        sums = sums.groupBy(*grain).agg(*[F.sum(f"{m}_{x}").alias(f"{m}_{x}") for m in measures for x in "sn"])
 
     def level(keys, tag):
         non_null = F.lit(True)
@@ -111,15 +122,10 @@ def enrich_rides(rides: DataFrame, cars: DataFrame, drivers: DataFrame) -> DataF
               .join(l1, ["user_id", "model"], "left")
               .join(l2, ["user_id", "car_type"], "left")
               .join(l3, ["user_id"], "left")
-              .select(*[F.col(k).alias(f"_{k}") for k in grain],
-                      F.coalesce("q1", "q2", "q3").alias("_q_fill"),
+              .select(*grain, F.coalesce("q1", "q2", "q3").alias("_q_fill"),
                       F.coalesce("r1", "r2", "r3").alias("_r_fill"),
                       F.coalesce("m1", "m2", "m3").alias("_m_fill")))
-    cond = None
-    for k in grain:
-        c = base[k].eqNullSafe(combos[f"_{k}"])
-        cond = c if cond is None else cond & c
-    joined = base.join(combos, cond, "left")
+    joined = salted_join(base, combos, grain, salts, spread)
     filled_speed = F.greatest(F.col("speed_avg") * F.col("_r_fill"), F.col("_m_fill"))
     return joined.select(*[
         F.coalesce(F.col("user_ride_quality"), F.col("_q_fill")).alias(c) if c == "user_ride_quality"
@@ -128,16 +134,19 @@ def enrich_rides(rides: DataFrame, cars: DataFrame, drivers: DataFrame) -> DataF
         for c in RIDE_OUTPUT])
 
 
-def ride_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rides = read_rides(spark, data_dir)
-    cars = all_cars(spark, data_dir)
-    drivers = read_table(spark, data_dir, "driver_info")
-    return enrich_rides(rides, cars, drivers)
+def ride_enrichment(spark: SparkSession, data_dir: str, salts: int = 1) -> DataFrame:
+    """The enriched ride table, written to the shared folder and read back."""
+    return stored(enrich_rides(read_rides(spark, data_dir), all_cars(spark, data_dir),
+                               read_table(spark, data_dir, "driver_info"), salts), "enriched-rides")
+
+
+# Parts that the rides of a very busy driver are dealt to.
+BUSY_DRIVER_SALTS = 16
 
 
-def write_enriched_rides(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    ride_enrichment(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def ride_enrichment_salted(spark: SparkSession, data_dir: str, salts: int = BUSY_DRIVER_SALTS) -> DataFrame:
+    """The enriched ride table for drivers who hold a large share of all rides."""
+    return ride_enrichment(spark, data_dir, salts)
 
 
 # ------------------------------------------------------------ repairs

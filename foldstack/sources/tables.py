@@ -41,6 +41,50 @@ RIDE_NUMERIC = ["rating", "ride_duration", "ride_cost", "speed_avg", "speed_max"
                 "stop_times", "distance", "refueling", "user_ride_quality",
                 "deviation_normal"]
 
+CAR_TEST_SCHEMA = T.StructType([
+    T.StructField("car_id", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("car_type", T.StringType()),
+    T.StructField("fuel_type", T.StringType()),
+    T.StructField("car_rating", T.DoubleType()),
+    T.StructField("year_to_start", T.IntegerType()),
+    T.StructField("year_to_work", T.IntegerType()),
+    T.StructField("riders", T.LongType()),
+])
+
+CAR_TRAIN_SCHEMA = T.StructType([
+    *CAR_TEST_SCHEMA.fields,
+    T.StructField("target_reg", T.DoubleType()),
+    T.StructField("target_class", T.StringType()),
+])
+
+DRIVER_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("age", T.IntegerType()),
+    T.StructField("user_rating", T.DoubleType()),
+    T.StructField("user_rides", T.IntegerType()),
+    T.StructField("user_time_accident", T.DoubleType()),
+    T.StructField("sex", T.IntegerType()),
+    T.StructField("first_ride_date", T.StringType()),
+])
+
+FIX_SCHEMA = T.StructType([
+    T.StructField("car_id", T.StringType()),
+    T.StructField("worker_id", T.StringType()),
+    T.StructField("fix_date", T.StringType()),
+    T.StructField("work_type", T.StringType()),
+    T.StructField("destroy_degree", T.DoubleType()),
+    T.StructField("work_duration", T.DoubleType()),
+])
+
+CAR_DATA_SCHEMAS = {
+    "car_train": CAR_TRAIN_SCHEMA,
+    "car_test": CAR_TEST_SCHEMA,
+    "rides_info": RIDES_SCHEMA,
+    "driver_info": DRIVER_SCHEMA,
+    "fix_info": FIX_SCHEMA,
+}
+
 PROBA_TYPE = T.StructType([T.StructField(c, T.DoubleType()) for c in BREAKDOWN_CLASSES])
 
 SUBMITS_SCHEMA = T.StructType([
