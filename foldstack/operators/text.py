@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldstack.operators.aggregate import top_by_count
 from foldstack.operators.common import attach_one_row
-from foldstack.operators.ranking import row_positions
+from foldstack.operators.ranking import row_positions, top_rows
 
 PAD, UNK = "<pad>", "<unk>"
 
@@ -40,6 +40,12 @@ def top_word_of_top_tag(tokens: DataFrame) -> DataFrame:
     return attach_one_row(top_tag, top_word).select("tag", "tag_count", "word", "word_count")
 
 
+def top_words_by_tag(tokens: DataFrame, k: int) -> DataFrame:
+    counts = (tokens.select("tag", F.lower("word").alias("word")).dropna()
+              .groupBy("tag", "word").agg(F.count(F.lit(1)).alias("n")))
+    return top_rows(counts, ["tag"], [F.desc("n"), "word"], k).select("tag", "rank", "word", "n")
+
+
 def build_vocabulary(tokens: DataFrame, min_freq: int = 3) -> DataFrame:
     """Word and tag vocabularies: specials first, then tokens by count desc, token."""
     spark = tokens.sparkSession

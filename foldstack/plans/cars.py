@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from foldstack.functions.columns import (bucketize_right_closed, lookalike_canonical,
                                          lookalike_pattern)
-from foldstack.operators import encode
+from foldstack.operators import encode, split
 from foldstack.operators.aggregate import exact_quantiles
 from foldstack.operators.common import attach_one_row, unpivot_columns
 from foldstack.operators.ranking import row_positions
@@ -142,6 +142,12 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return assign_folds(cars, "car_id", "target_class", k, seed).select("car_id", "fold")
 
 
+def contiguous_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Training cars cut into k consecutive folds in the order of their keys."""
+    cars = read_table(spark, data_dir, "car_train").select("car_id").distinct()
+    return split.contiguous_folds(cars, "car_id", k).select("car_id", "position", "fold")
+
+
 def learner_input_prep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input for test cars from transforms fitted on training cars."""
     train = training_cars(spark, data_dir)

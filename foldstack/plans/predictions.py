@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldstack.functions.columns import clip_negative
 from foldstack.operators import ensemble, metrics
 from foldstack.operators.common import attach_one_row
 from foldstack.operators.ranking import rank_over_distinct
@@ -72,6 +73,21 @@ def blend_mean(spark: SparkSession, data_dir: str,
         "car_id", F.col("p").alias("target_reg"), "n_runs")
 
 
+def blend_combination_search(spark: SparkSession, data_dir: str,
+                             runs: Sequence[tuple[int, str]] = DEFAULT_REGRESSION_RUNS) -> DataFrame:
+    """Out-of-fold RMSE of the mean blend of every combination of runs.
+
+    All combinations are scored on the same cars: those that every run predicted.
+    """
+    submits = read_submits(spark, data_dir).where(_runs_filter(runs))
+    oof = oof_with_truth(spark, data_dir, submits).where(F.col("target_reg").isNotNull() & F.col("y").isNotNull())
+    preds = oof.groupBy("car_id", "y", "run_num", "model").agg(F.avg(clip_negative("target_reg")).alias("p")).select(
+        "car_id", "y", "p", F.concat_ws("_", "model", F.col("run_num").cast("string")).alias("run"))
+    names = [run_name(*run) for run in runs]
+    wide = preds.groupBy("car_id", "y").pivot("run", names).agg(F.first("p")).dropna(subset=names)
+    return ensemble.score_combinations(wide, names, "y")
+
+
 def run_oof_rmse(spark: SparkSession, data_dir: str,
                  runs: Sequence[tuple[int, str]] = DEFAULT_REGRESSION_RUNS) -> DataFrame:
     oof = oof_with_truth(spark, data_dir, read_submits(spark, data_dir).where(_runs_filter(runs)))

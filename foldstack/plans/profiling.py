@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from foldstack.operators.aggregate import equal_width_histogram, exact_quantiles
 from foldstack.operators.common import unpivot_columns
-from foldstack.sources.tables import RIDE_NUMERIC, read_rides, read_table
+from foldstack.sources.tables import HOST_COUNTS_SCHEMA, RIDE_NUMERIC, read_rides, read_table
 
 CAR_DATA_TABLES = ["car_train", "car_test", "rides_info", "driver_info", "fix_info"]
 
@@ -156,6 +156,16 @@ def merge_partial_counts(counts: DataFrame, keys: Sequence[str], count_col: str
         F.coalesce("users", F.lit(0)).cast("long").alias("users"))
 
 
+def load_host_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Stored shards of host counts as one table.
+
+    A shard may lack columns; they are null in its rows.  No paths give an empty table.
+    """
+    if not paths:
+        return spark.createDataFrame([], HOST_COUNTS_SCHEMA)
+    return spark.read.schema(HOST_COUNTS_SCHEMA).parquet(*paths)
+
+
 def host_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_partial_counts(read_table(spark, data_dir, "host_counts"), ["url_host", "device"])
 

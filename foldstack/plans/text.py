@@ -40,6 +40,11 @@ def top_word_of_top_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_word_of_top_tag(ops.token_rows(corpus(spark, data_dir)))
 
 
+def top_words_by_tag(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent lower-cased words of every tag, ties to the smallest word."""
+    return ops.top_words_by_tag(ops.token_rows(corpus(spark, data_dir)), k)
+
+
 def build_vocabulary(spark: SparkSession, data_dir: str, min_freq: int = 3) -> DataFrame:
     return ops.build_vocabulary(ops.token_rows(corpus(spark, data_dir)), min_freq)
 

@@ -85,6 +85,14 @@ CAR_DATA_SCHEMAS = {
     "fix_info": FIX_SCHEMA,
 }
 
+HOST_COUNTS_SCHEMA = T.StructType([
+    T.StructField("shard", T.StringType()),
+    T.StructField("url_host", T.StringType()),
+    T.StructField("device", T.StringType()),
+    T.StructField("hit_count", T.LongType()),
+    T.StructField("users", T.ArrayType(T.StringType())),
+])
+
 PROBA_TYPE = T.StructType([T.StructField(c, T.DoubleType()) for c in BREAKDOWN_CLASSES])
 
 SUBMITS_SCHEMA = T.StructType([

@@ -11,6 +11,9 @@ from foldstack.plans import cars, curves, logs_io, predictions, profiling, rides
 
 QUERIES = {
     "blend_mean": predictions.blend_mean,
+    "blend_combination_search": predictions.blend_combination_search,
+    "contiguous_folds": cars.contiguous_folds,
+    "top_words_by_tag": text.top_words_by_tag,
     "hard_vote": predictions.hard_vote,
     "soft_vote": predictions.soft_vote,
     "score_weights": predictions.score_weights,
