@@ -25,9 +25,10 @@ from foldstack.llm.texts import map_batches
 from foldstack.session import work_path
 
 # Words that a task gathers before it stores them, as one run for each group.
-RUN_WORDS = 4_000_000
-# Counted phrases in a batch.
-BATCH_PHRASES = 100_000
+RUN_WORDS = 2_500_000
+# Counted phrases travel in bundles, as single rows would take twice the room.  There are as many
+# for each task, but never fewer than the least.
+TASK_BUNDLES, LEAST_BUNDLES = 4, 1024
 # Places in the bitmap of frequent phrases: 4 MB, a power of two.
 FILTER_BITS = 1 << 25
 # Bits in a row of Spark's bitmaps.
@@ -98,25 +99,54 @@ def _texts(pairs: np.ndarray, phrases: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(phrases.take(pa.array(first)), lasts.take(pa.array(second)), b" ")
 
 
-def _counted(words: int):
-    """Counts phrases of ``words`` words in each run of the relation below."""
+def _hashes(phrases: pa.Array) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(p, 42) for p in phrases.to_pylist()], np.uint64)
+
+
+def _pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of longer phrases, by those of the two phrases that make them."""
+    return hashes[first] ^ (hashes[second] << np.uint64(1))
+
+
+def _counted(words: int, bundles: int):
+    """Counts phrases of ``words`` words in each run of the relation below.
+
+    A phrase's bundle follows from its text, so all its counts meet in one place.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group, codes, phrases in zip(*batch.columns):
                 codes, texts = codes.values.to_numpy(), phrases.values
                 if words == 1:
                     counts = np.bincount(codes[codes >= 0], minlength=len(texts))
+                    bundle = _hashes(texts)
                 else:
                     pairs, counts = np.unique(_merged(codes, texts)[1], return_counts=True)
+                    bundle = _pair_hashes(_hashes(texts), *np.divmod(pairs, max(len(texts), 1)))
                     texts = _texts(pairs, texts)
-                for start in range(0, len(texts), BATCH_PHRASES):
-                    part = texts[start:start + BATCH_PHRASES]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([group.as_py()] * len(part), pa.string()), part,
-                         pa.array(counts[start:start + len(part)], pa.int64())], names=["grp", "phrase", "n"])
+                bundle = (bundle % np.uint64(bundles)).astype(np.int32)
+                order = np.argsort(bundle, kind="stable")
+                numbers, starts = np.unique(bundle[order], return_index=True)
+                ends = pa.array([*starts, len(order)], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([group.as_py()] * len(numbers), pa.string()), pa.array(numbers),
+                     pc.binary_join(pa.ListArray.from_arrays(ends, texts.take(pa.array(order))), b"\n"),
+                     pa.ListArray.from_arrays(ends, pa.array(counts[order], pa.int32()))],
+                    names=["grp", "bundle", "phrases", "counts"])
     return count
 
 
+def _phrase_counts(relation: DataFrame, words: int) -> DataFrame:
+    """``grp, phrase, n`` for all candidates of ``words`` words."""
+    bundles = max(LEAST_BUNDLES, TASK_BUNDLES * relation.rdd.getNumPartitions())
+    counted = map_batches(relation, _counted(words, bundles),
+                          "grp string, bundle int, phrases binary, counts array<int>")
+    pairs = F.arrays_zip(F.split(F.col("phrases").cast("string"), "\n"), F.col("counts"))
+    return (counted.repartition("bundle").select("bundle", "grp", F.inline(pairs))
+            .toDF("bundle", "grp", "phrase", "n").groupBy("bundle", "grp", "phrase")
+            .agg(F.sum("n").alias("n")).drop("bundle"))
+
+
 def _frequent_bits(frequent: DataFrame, words: int) -> bytes:
     """A bitmap with a bit for every frequent phrase, found by the hashes of its two ends."""
     place = F.xxhash64("phrase")
@@ -141,13 +171,13 @@ def _kept(words: int, bitmap: bytes):
         for batch in batches:
             for group, codes, phrases in zip(*batch.columns):
                 codes, texts = codes.values.to_numpy(), phrases.values
-                hashes = np.array([xxhash.xxh64_intdigest(p, 42) for p in texts.to_pylist()], np.uint64)
+                hashes = _hashes(texts)
                 if words == 1:
                     starts = np.flatnonzero(codes >= 0)
                     pairs, place = codes[starts], hashes[codes[starts]]
                 else:
                     starts, pairs = _merged(codes, texts)
-                    place = hashes[codes[starts]] ^ (hashes[codes[starts + 1]] << np.uint64(1))
+                    place = _pair_hashes(hashes, codes[starts], codes[starts + 1])
                 place = (place & np.uint64(FILTER_BITS - 1)).astype(np.int64)
                 good = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
                 if not good.any():
@@ -179,11 +209,12 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
     for words in range(1, max_words + 1):
         relation.write.option("compression", "zstd").parquet(f"{root}/relation-{words}")
         relation = spark.read.parquet(f"{root}/relation-{words}")
-        counted = map_batches(relation, _counted(words), "grp string, phrase binary, n long")
         if words == 1:
-            counted.groupBy("grp").agg(F.sum("n").alias("total")).write.parquet(f"{root}/totals")
-        (counted.groupBy("grp", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-         .filter(F.col("n") >= min_count).write.parquet(f"{root}/frequent/words={words}"))
+            size = F.size(F.filter("codes", lambda code: code >= 0))
+            (relation.groupBy("grp").agg(F.sum(size.cast("long")).alias("total")).filter("total > 0")
+             .write.parquet(f"{root}/totals"))
+        (_phrase_counts(relation, words).filter(F.col("n") >= min_count)
+         .write.parquet(f"{root}/frequent/words={words}"))
         frequent = spark.read.parquet(f"{root}/frequent/words={words}")
         if words == max_words or frequent.isEmpty():
             break
