@@ -111,7 +111,9 @@ def _pair_hashes(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> n
 def _counted(words: int, bundles: int):
     """Counts phrases of ``words`` words in each run of the relation below.
 
-    A phrase's bundle follows from its text, so all its counts meet in one place.
+    A phrase's bundle follows from its text, so all its counts meet in one place.  Phrases with
+    the same beginning are dealt to a sixteenth of the bundles: few enough to lie side by side
+    there, which packs them well, and enough to part those with a very common beginning.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +124,8 @@ def _counted(words: int, bundles: int):
                     bundle = _hashes(texts)
                 else:
                     pairs, counts = np.unique(_merged(codes, texts)[1], return_counts=True)
-                    bundle = _pair_hashes(_hashes(texts), *np.divmod(pairs, max(len(texts), 1)))
+                    hashes, (first, second) = _hashes(texts), np.divmod(pairs, max(len(texts), 1))
+                    bundle = hashes[first] + hashes[second] % np.uint64(bundles // 16)
                     texts = _texts(pairs, texts)
                 bundle = (bundle % np.uint64(bundles)).astype(np.int32)
                 order = np.argsort(bundle, kind="stable")
