@@ -78,7 +78,7 @@ def _pipeline(name: str, data: ModelData, validation: str | None = None, label:
                                        validation=validation, **overrides)
 
 
-def _log_rows(scores: DataFrame, run_num: int, mdl: str) -> DataFrame:
+def log_rows(scores: DataFrame, run_num: int, mdl: str) -> DataFrame:
     return scores.select(F.lit(run_num).cast("int").alias("num"), F.lit(mdl).alias("mdl"),
                          F.col("fold").cast("int").alias("fold"), F.col("rmse").alias("mdl_score"),
                          F.col("n").cast("long").alias("n"))
@@ -99,7 +99,7 @@ def breakdown_time_cv(spark: SparkSession, data_dir: str, k: int = 5, work_dir:
     test_preds = cut_lineage(test_preds)
     test_preds.write.mode("overwrite").partitionBy("fold").parquet(f"{work_dir}/fold_predictions")
     scores = fold_rmse(oof, data.train.select("car_id", "label"))
-    run_log.append_run_log(_log_rows(scores, 1, "gbt"), f"{work_dir}/run_log")
+    run_log.append_run_log(log_rows(scores, 1, "gbt"), f"{work_dir}/run_log")
     submission = fold_mean(test_preds, clip=True).select("car_id", F.col("prediction").alias("target_reg"))
     submission.write.mode("overwrite").parquet(f"{work_dir}/submission")
     return spark.read.parquet(f"{work_dir}/submission")
@@ -120,7 +120,7 @@ def breakdown_model_zoo(spark: SparkSession, data_dir: str, k: int = 5,
         oof.write.mode("overwrite").parquet(f"{work_dir}/{name}/oof")
         test_preds.write.mode("overwrite").parquet(f"{work_dir}/{name}/test")
         scores = fold_rmse(oof, data.train.select("car_id", "label"))
-        run_log.append_run_log(_log_rows(scores, 1, name), f"{work_dir}/run_log")
+        run_log.append_run_log(log_rows(scores, 1, name), f"{work_dir}/run_log")
         part = scores.select(F.lit(name).alias("learner"), F.col("fold").cast("int").alias("fold"), "rmse")
         out = part if out is None else out.unionByName(part)
     return cut_lineage(out)
@@ -195,7 +195,7 @@ def stacked_breakdown_regressor(spark: SparkSession, data_dir: str, work_dir: st
     data = model_data(spark, data_dir)
     stack = StackedRegressor().fit(data)
     stack.meta_train.write.mode("overwrite").parquet(f"{work_dir}/meta_features")
-    run_log.append_run_log(_log_rows(fold_rmse(stack.meta_oof, data.train), 1, "stack"), f"{work_dir}/run_log")
+    run_log.append_run_log(log_rows(fold_rmse(stack.meta_oof, data.train), 1, "stack"), f"{work_dir}/run_log")
     result = stack.predict()
     result.write.mode("overwrite").parquet(f"{work_dir}/submission")
     return spark.read.parquet(f"{work_dir}/submission")

@@ -198,6 +198,28 @@ def probability_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("e.v") / F.col("_tot")).alias("proba_norm")))
 
 
+def best_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of each run's single best fold model, as stored.
+
+    Folds are scored on their out-of-fold rows of known training cars: runs with any
+    ``target_reg`` by RMSE, others by accuracy.  The lowest fold wins ties; a fold
+    without a row to score can't win.
+    """
+    submits = read_submits(spark, data_dir).drop("proba")
+    run = ["run_num", "model"]
+    kinds = submits.groupBy(*run).agg((F.count("target_reg") > 0).alias("regression"))
+    held = oof_with_truth(spark, data_dir, submits)
+    error = F.sqrt(F.avg(F.pow(clip_negative("target_reg") - F.col("y"), 2)))
+    right = F.avg(F.coalesce(F.col("target_class") == F.col("truth"), F.lit(False)).cast("double"))
+    scores = (held.groupBy(*run, "fold").agg(error.alias("error"), right.alias("right")).join(kinds, run)
+              .withColumn("score", F.when(F.col("regression"), F.col("error")).otherwise(F.col("right")))
+              .where("score IS NOT NULL"))
+    order = F.struct(F.when(F.col("regression"), F.col("score")).otherwise(-F.col("score")), "fold")
+    best = scores.groupBy(*run).agg(F.min_by(F.struct("fold", "score"), order).alias("best")).select(*run, "best.*")
+    return distinct_split(submits, "test").join(best, [*run, "fold"]).select(
+        *run, "car_id", "fold", "score", "target_reg", "target_class")
+
+
 def fold_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each run's fold models on test cars: mean value, most frequent label."""
     rows = distinct_split(read_submits(spark, data_dir), "test")

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from foldstack.oracles import load_oracle_sql
-from foldstack.plans import cars, curves, logs_io, predictions, profiling, rides, text
+from foldstack.plans import cars, curves, links, logs_io, predictions, profiling, rides, text
 
 QUERIES = {
     "blend_mean": predictions.blend_mean,
@@ -25,6 +25,8 @@ QUERIES = {
     "pairwise_prediction_features": predictions.pairwise_prediction_features,
     "probability_normalize": predictions.probability_normalize,
     "fold_bagging": predictions.fold_bagging,
+    "best_fold_predictions": predictions.best_fold_predictions,
+    "relationship_check": links.relationship_check,
     "prediction_scan": predictions.prediction_scan,
     "submission_merge": predictions.submission_merge,
     "pseudo_label_append": predictions.pseudo_label_append,
