@@ -121,7 +121,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text",
     line = F.concat(F.lit(","), F.array_join("license_sentences", ","), F.lit(","))
 
     def holds(rule: list[str]):
-        return line.rlike("," + ",(?:.*,)?".join(rule) + ",")
+        # Each sentence is taken where it first follows the one before, and never looked for again.
+        return line.rlike(r"\A" + "".join(f"(?>.*?,{re.escape(name)}(?=,))" for name in rule))
 
     matched = []
     for name, rule in rules:
