@@ -242,7 +242,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     row = map_batches(texts.repartition(1), learn, "weights map<string,double>, exceptions"
                       " array<string>, slope double, offset double").first()
-    return Lexicon(row.weights, tuple(row.exceptions), row.slope, row.offset)
+    # Without any labelled text there is no batch to learn from.
+    return Lexicon(row.weights, tuple(row.exceptions), row.slope, row.offset) if row else Lexicon({})
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text",
