@@ -328,7 +328,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
     near = (_same_fingerprint(table.select(F.explode("fingerprints").alias("fingerprint"), "id"))
             .union(table.select("id", F.explode("earlier"))))
-    clusters = connected_components(near.toDF("a", "b")).withColumnRenamed("node", "id")
+    # A text shares fingerprints in many partitions.  With its links side by side it is in one forest.
+    clusters = connected_components(near.toDF("a", "b").repartition("a")).withColumnRenamed("node", "id")
     distinct = firsts.select(F.col("first").alias("id"), "digest")
     path = work_path(spark, "cluster-counts")
     (table.select("id", "digest", "n_shingles", "counts").join(distinct, ["id", "digest"])
