@@ -179,6 +179,24 @@ def _same_fingerprint(rows: DataFrame) -> DataFrame:
             .filter("a != b"))
 
 
+def _fingerprint_clusters(table: DataFrame) -> DataFrame:
+    """``id, component`` of texts that fingerprints connect.
+
+    Near copies share most fingerprints, so most of them already meet in the smallest
+    one.  Each such group then counts as one owner of all its fingerprints: links are left
+    only between groups, and their number does not grow with the number of partitions.
+    """
+    table = table.filter("id IS NOT NULL")
+    least = table.select(F.array_min("fingerprints").alias("fingerprint"), "id").filter("fingerprint IS NOT NULL")
+    near = _same_fingerprint(least).union(table.select("id", F.explode("earlier")))
+    groups = connected_components(near.toDF("a", "b").repartition("a")).withColumnRenamed("node", "id")
+    owners = (table.select("id", "fingerprints").join(stored_for_join(groups), "id", "left")
+              .select(F.explode("fingerprints").alias("fingerprint"), F.coalesce("component", "id").alias("id")))
+    # A text shares fingerprints in many partitions.  With its links side by side it is in one forest.
+    links = _same_fingerprint(owners).union(groups).toDF("a", "b").repartition("a")
+    return connected_components(links).withColumnRenamed("node", "id")
+
+
 def _part_clusters(texts: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between texts of a cluster that their counts allow to be similar.
 
@@ -326,10 +344,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     firsts = filled.groupBy("digest").agg(F.min("id").alias("first"))
     copies = (filled.select("id", "digest").join(firsts, "digest").filter("id != first")
               .select(F.col("id").alias("a"), F.col("first").alias("b")))
-    near = (_same_fingerprint(table.select(F.explode("fingerprints").alias("fingerprint"), "id"))
-            .union(table.select("id", F.explode("earlier"))))
-    # A text shares fingerprints in many partitions.  With its links side by side it is in one forest.
-    clusters = connected_components(near.toDF("a", "b").repartition("a")).withColumnRenamed("node", "id")
+    clusters = _fingerprint_clusters(table)
     distinct = firsts.select(F.col("first").alias("id"), "digest")
     path = work_path(spark, "cluster-counts")
     (table.select("id", "digest", "n_shingles", "counts").join(distinct, ["id", "digest"])
