@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ CHUNK_BYTES = 8 << 20
 PART_BYTES = 24 << 20
 # Tokens that a task gathers before it sends their n-grams on.
 FLUSH_TOKENS = 2_000_000
+# N-grams that a part counts at once.
+SLICE = 500_000
 # One in so many training documents is deleted from the estimates to learn the weights.
 DELETED = 5
 CONTEXT_BUCKETS = 24
@@ -117,6 +120,16 @@ def _questions(parts: int):
 _ANSWER = "chunk long, part long, words binary, pairs binary, words_kept binary, pairs_kept binary"
 
 
+def _slices(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of about ``SLICE`` codes at a time, in ascending ranges of the codes."""
+    if len(codes):
+        low, count = int(codes.min()), 1 + len(codes) // SLICE
+        wide = int(codes.max()) - low + 1
+        for at in range(count):
+            first, last = low + wide * at // count, low + wide * (at + 1) // count - 1
+            yield np.flatnonzero((codes >= np.uint64(first)) & (codes <= np.uint64(last)))
+
+
 def _answers(chunks: int):
     """Corpus totals for the n-grams of every chunk; chunk -1 has totals of the part.
 
@@ -128,27 +141,31 @@ def _answers(chunks: int):
         order = np.argsort(table["chunk"].to_numpy(), kind="stable")
         table = table.take(pa.array(order))
         chunk = table["chunk"].to_numpy()
-        out: dict[int, list[bytes]] = {int(c): [] for c in np.unique(chunk)}
-        totals = []
+        names, place = np.unique(chunk, return_inverse=True)
+        sums, columns = np.zeros((2, 2)), []
         for keys, counts, width in (("words", "word_counts", 8), ("pairs", "pair_counts", 5)):
-            lists = [x.as_py() for x in table[keys]]
-            owner = np.repeat(chunk, [len(x) // width for x in lists])
-            codes = (np.frombuffer(b"".join(lists), np.uint64) if width == 8
-                     else _widen(b"".join(lists)))
-            del lists
+            owner = np.repeat(place.astype(np.int32), pc.binary_length(table[keys]).to_numpy() // width)
+            codes = b"".join(x.as_py() for x in table[keys])
+            codes = np.frombuffer(codes, np.uint64) if width == 8 else _widen(codes)
             number = np.frombuffer(b"".join(x.as_py() for x in table[counts]), "<u4")
-            distinct, back = np.unique(codes, return_inverse=True)
-            total = np.bincount(back, number, len(distinct))
-            kept = np.bincount(back, number * (owner < chunks), len(distinct))
-            totals.append((total, kept))
-            ends = np.searchsorted(owner, [*out, np.inf])
-            for at, name in enumerate(out):
-                own = np.unique(back[ends[at]:ends[at + 1]])
-                out[name] += [total[own].astype("<u4").tobytes(),
-                              kept[own].astype("<u4").tobytes() if name >= chunks else b""]
-        sums = [np.array([t.sum(), (t > 0).sum()], "<f8").tobytes() for t in totals[0]]
-        rows = [(name, part, w, p, wk, pk) for name, (w, wk, p, pk) in out.items()]
-        rows.append((-1, part, sums[0], b"", sums[1], b""))
+            totals, left = [[] for _ in names], [[] for _ in names]
+            for own in _slices(codes):
+                asks, times = owner[own], number[own]
+                distinct, back = np.unique(codes[own], return_inverse=True)
+                total = np.bincount(back, times, len(distinct))
+                kept = np.bincount(back, times * (names[asks] < chunks), len(distinct))
+                if keys == "words":
+                    sums += [[x.sum(), (x > 0).sum()] for x in (total, kept)]
+                ends = np.searchsorted(asks, np.arange(len(names) + 1))
+                for at, name in enumerate(names):
+                    asked = np.unique(back[ends[at]:ends[at + 1]])
+                    totals[at].append(total[asked].astype("<u4").tobytes())
+                    if name >= chunks:
+                        left[at].append(kept[asked].astype("<u4").tobytes())
+            columns.append([[b"".join(x) for x in side] for side in (totals, left)])
+        (words, words_kept), (pairs, pairs_kept) = columns
+        rows = list(zip(names.tolist(), [part] * len(names), words, pairs, words_kept, pairs_kept))
+        rows.append((-1, part, sums[0].tobytes(), b"", sums[1].tobytes(), b""))
         types = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
         return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), types)],
                         names=["chunk", "part", "words", "pairs", "words_kept", "pairs_kept"])

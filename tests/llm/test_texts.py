@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -51,6 +52,7 @@ def test_language_scores_against_plain_counts(spark, monkeypatch):
     # Small chunks and parts, so that counts travel between several of each.
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 300)
     monkeypatch.setattr(language_model, "PART_BYTES", 500)
+    monkeypatch.setattr(language_model, "SLICE", 40)
     random = np.random.default_rng(3)
     words = [f"w{n}" for n in range(12)]
     texts = [" ".join(words[(s + i * i) % 12] for i in range(random.integers(1, 30)))
@@ -84,6 +86,15 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert all(cue.search(t) or name in known for name, t in licenses.SENTENCES.items())
 
 
+def test_long_notice_files(spark):
+    names = ("redistribution", "source", "binary")
+    notices = "\n\n".join(licenses.SENTENCES[f"bsd-{x}"] for x in names * 2000)
+    docs = spark.createDataFrame([(notices,)], "text string")
+    start = time.monotonic()
+    assert licenses.find_licenses(docs).first().licenses == ["BSD-2-Clause"]
+    assert time.monotonic() - start < 60
+
+
 MIT = """Copyright (c) 2020 A. Name
 
 Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -185,6 +196,16 @@ def test_strict_personal_data_spans():
                      ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
+def test_free_places_between_spans():
+    random = np.random.default_rng(8)
+    for _ in range(50):
+        spans = sorted((int(a), 0, int(a + n)) for a, n in random.integers(1, 30, (random.integers(0, 6), 2)))
+        free = personal_data._gaps(spans)
+        for start in range(60):
+            for end in range(start + 1, 62):
+                assert free(start, end) == all(b <= start or end <= a for a, _, b in spans)
+
+
 def test_personal_data_keeps_rows_and_adds_only_free_spans(spark):
     # Addresses and numbers made up for the test.
     random = np.random.default_rng(5)
