@@ -138,16 +138,20 @@ def _answers(chunks: int):
     """
     def answer(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        order = np.argsort(table["chunk"].to_numpy(), kind="stable")
-        table = table.take(pa.array(order))
-        chunk = table["chunk"].to_numpy()
-        names, place = np.unique(chunk, return_inverse=True)
+        names, place = np.unique(table["chunk"].to_numpy(), return_inverse=True)
+        order = np.argsort(place, kind="stable")
+
+        def joined(column: str) -> bytes:
+            lists = table[column].to_numpy()
+            return b"".join(lists[i] for i in order)
+
         sums, columns = np.zeros((2, 2)), []
         for keys, counts, width in (("words", "word_counts", 8), ("pairs", "pair_counts", 5)):
-            owner = np.repeat(place.astype(np.int32), pc.binary_length(table[keys]).to_numpy() // width)
-            codes = b"".join(x.as_py() for x in table[keys])
+            sizes = pc.binary_length(table[keys]).to_numpy() // width
+            owner = np.repeat(place[order].astype(np.int32), sizes[order])
+            codes = joined(keys)
             codes = np.frombuffer(codes, np.uint64) if width == 8 else _widen(codes)
-            number = np.frombuffer(b"".join(x.as_py() for x in table[counts]), "<u4")
+            number = np.frombuffer(joined(counts), "<u4")
             totals, left = [[] for _ in names], [[] for _ in names]
             for own in _slices(codes):
                 asks, times = owner[own], number[own]
@@ -182,6 +186,7 @@ class Estimates:
         self.sizes = np.array([len(x) for x in lists])
         self.starts = np.cumsum(self.sizes) - self.sizes
         words = np.concatenate(lists)
+        del lists
         answer = answer.take(pa.array(np.argsort(answer["part"].to_numpy())))
 
         def counts(codes: np.ndarray, name: str) -> np.ndarray:
@@ -192,9 +197,9 @@ class Estimates:
         pairs = counts(tokens.pairs(words, self.sizes), "pairs")
         context = np.r_[0.0, self.count[:-1]]
         context[self.starts] = self.count[-1]  # as many starts as ends
-        self.bigram = pairs / np.maximum(context, 1)
+        self.bigram = np.divide(pairs, np.maximum(context, 1), out=pairs)
         self.unigram = self.count / max(trained, 1)
-        self.bucket = np.minimum(np.log2(context + 1).astype(int), CONTEXT_BUCKETS - 1)
+        self.bucket = np.minimum(np.log2(context + 1).astype(np.int8), CONTEXT_BUCKETS - 1)
 
 
 def learn_weights(rows: list[tuple[int, int, int, int]], words: float) -> np.ndarray:
@@ -270,8 +275,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
 
     def score(texts: pa.Table, answer: pa.Table) -> pa.Table:
         found = Estimates(texts["text"].to_pylist(), answer, parts, trained)
-        mixed = weights[found.bucket]
-        chance = (mixed[:, 0] * found.bigram + mixed[:, 1] * found.unigram + mixed[:, 2] / (words + 1))
+        # One array at a time: a chunk has more than a million tokens.
+        chance = weights[found.bucket, 2] / (words + 1)
+        for part, estimate in enumerate((found.bigram, found.unigram)):
+            estimate *= weights[found.bucket, part]
+            chance += estimate
+        del found.bigram, found.unigram, estimate
         base = np.log10((found.count + 0.5) / (trained + 0.5 * (words + 1)))
         return pa.table({
             "id": texts["id"], "n_tokens": found.sizes.astype(np.int64),
