@@ -189,6 +189,47 @@ def test_secrets_and_linked_parts(spark):
     assert masked[1:4] == texts[1:4]
 
 
+def test_secrets_of_texts_with_many_matches_equal_a_comparison_of_all_pairs(spark):
+    # Credentials made up for the test.
+    parts = ["AKIA" + "A1" * 8, "ASIA" + "B2" * 8, "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY12", "0f" * 20,
+             "password = 'abcd1234'", "token: short", "https://api.example.com/v1", "é漢", "plain words " * 9,
+             "https://api.example.com/AKIA" + "A1" * 8]
+    random = np.random.default_rng(4)
+    texts = [" ".join(random.choice(parts, n)) for n in (0, 1, 5, 20, 20, 20, 60, 900)]
+    patterns = [secrets.ASSIGN.replace("(?i:", "(?:"), secrets.ACCESS, secrets.HEX, secrets.WEAK_ACCESS,
+                secrets.WEAK_SECRET, secrets.ENDPOINT]
+
+    def expected(text: str) -> list[tuple[int, int, int]]:
+        spans = [(m.start(), rank, m.end()) for rank, pattern in enumerate(patterns)
+                 for m in re.finditer(pattern, text, re.ASCII) if rank or len(m[1]) >= 8]
+
+        def near(span, ranks, scope):
+            return any(s[1] in ranks and s[0] <= span[2] + scope and span[0] <= s[2] + scope for s in spans)
+
+        needs = {3: [(0, 2, 4)], 4: [(1, 3)], 5: [(0, 2, 4), (1, 3)]}
+        return sorted(s for s in spans if s[1] < 3 or not near(s, (0, 1, 2), -1)
+                      and all(near(s, ranks, 30) for ranks in needs[s[1]]))
+
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: [(s.start, s.rank, s.end) for s in r.secrets]
+             for r in secrets.find_secrets(docs, scope=30).collect()}
+    assert found == {i: expected(t) for i, t in enumerate(texts)}
+    assert len(found[7]) > 512
+
+    def masked(text: str) -> str:
+        out, at = [], 0
+        for start, _, end in secrets_of[text]:
+            if start >= at:
+                out += [text[at:start], "[SECRET]"]
+            at = max(at, end)
+        return "".join(out) + text[at:]
+
+    secrets_of = {texts[r.doc_id]: [(s.start, s.rank, s.end) for s in r.secrets]
+                  for r in secrets.find_secrets(docs).collect()}
+    assert {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()} == {
+        i: masked(t) for i, t in enumerate(texts)}
+
+
 def test_strict_personal_data_spans():
     text = "a.b@mail.example.com 10.0.0.255 300.1.1.1, 4111 1111 1111 1111, 4111111111111112 +1 (555) 010-9999"
     found = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.strict_spans(text)]
