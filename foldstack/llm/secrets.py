@@ -18,6 +18,7 @@ ASSIGN = rf"""{_NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Greedy runs: too short a run has no match inside it either, so lengths are in the patterns.
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
+STRONG = ("assign", "access", "hex")
 
 WEAK_ACCESS = r"\b(?:ASIA|AIDA|AROA)[A-Z0-9]{12,}\b"
 WEAK_SECRET = r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
@@ -25,7 +26,7 @@ ENDPOINT = r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?[^\s\"'<>]*"
 # Characters between two parts of one credential.
 SCOPE = 200
 # Ranks of the kinds below: those reported anywhere, and the two parts of a credential.
-STRONG, SECRETS, IDENTIFIERS = (0, 1, 2), (0, 2, 4), (1, 3)
+_STRONG, _SECRETS, _IDENTIFIERS = (0, 1, 2), (0, 2, 4), (1, 3)
 
 
 _MET = f"struct<span:{SPAN},secret:boolean,identifier:boolean,strong:boolean>"
@@ -43,7 +44,7 @@ def _met(found: Column, scope: int, forward: bool) -> Column:
     def step(reach: Column, item: Column) -> tuple[Column, Column]:
         span = item["span"]
         front, back = (span["start"], span["end"]) if forward else (-span["end"], -span["start"])
-        kinds = {"secret": SECRETS, "identifier": IDENTIFIERS, "strong": STRONG}
+        kinds = {"secret": _SECRETS, "identifier": _IDENTIFIERS, "strong": _STRONG}
         after = F.struct(*[F.greatest(reach[name], F.when(span["rank"].isin(*ranks), back)).alias(name)
                            for name, ranks in kinds.items()])
         near = {"secret": reach["secret"] >= front - scope,
@@ -65,7 +66,7 @@ def _link(found: Column, scope: int) -> Column:
 
     def complete(item: Column) -> Column:
         rank = item["span"]["rank"]
-        return (rank.isin(*STRONG) | ~item["strong"] & (
+        return (rank.isin(*_STRONG) | ~item["strong"] & (
             F.when(rank == 3, item["secret"]).when(rank == 4, item["identifier"])
             .otherwise(item["secret"] & item["identifier"])))
 
@@ -98,8 +99,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
         return F.exists(spans, lambda span: span["rank"].isin(*ranks))
 
     # Without both parts nothing can be linked.
-    strong = F.array_sort(F.filter(spans, lambda span: span["rank"].isin(*STRONG)))
-    return docs.withColumn(out_col, F.when(has((3, 4, 5)) & has(SECRETS) & has(IDENTIFIERS),
+    strong = F.array_sort(F.filter(spans, lambda span: span["rank"].isin(*_STRONG)))
+    return docs.withColumn(out_col, F.when(has((3, 4, 5)) & has(_SECRETS) & has(_IDENTIFIERS),
                                            _link(spans, scope)).otherwise(strong))
 
 

@@ -1,5 +1,6 @@
 """Token counts, packing, language model, licences, secrets and personal data."""
 
+import hashlib
 import math
 import os
 import re
@@ -11,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldstack.llm import language_model, licenses, packing, personal_data, secrets, token_counts
+from foldstack.llm import language_model, licenses, packing, personal_data, queries, secrets, token_counts
 
 
 def test_token_counts_equal_the_library(odd_docs, tokenizer_dir):
@@ -230,6 +231,17 @@ def test_secrets_of_texts_with_many_matches_equal_a_comparison_of_all_pairs(spar
         i: masked(t) for i, t in enumerate(texts)}
 
 
+def test_secret_report_of_stored_documents(spark, tmp_path):
+    # Credentials made up for the test.
+    texts = [None, "", f"é password = 'abcd1234' {'0f' * 20}", f"AKIA{'A1' * 8} token: abcdefgh"]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in rows] == [(0, 0, 0), (0, 0, 0), (1, 0, 1), (1, 1, 0)]
+    assert [r.spans for r in rows] == ["", "", "assign:2:22,hex:24:64", "access:0:20,assign:21:36"]
+    assert [r.base_sha256 for r in rows] == [hashlib.sha256(r.spans.encode()).hexdigest() for r in rows]
+
+
 def test_strict_personal_data_spans():
     text = "a.b@mail.example.com 10.0.0.255 300.1.1.1, 4111 1111 1111 1111, 4111111111111112 +1 (555) 010-9999"
     found = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.strict_spans(text)]
