@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from foldstack.operators.common import busy_keys
 from foldstack.plans.features import stored_car_features
 from foldstack.plans.rides import enrich_rides
 from foldstack.sources import csv_files
@@ -86,6 +87,11 @@ def test_declared_types_match_the_tables(spark, sf001):
             [(f.name, f.dataType) for f in schema]
 
 
+def test_only_busy_keys_get_parts(spark):
+    rows = spark.createDataFrame([("a",)] * 6 + [("b",)] + [(None,)] * 3, "k string")
+    assert {r.k: r.parts for r in busy_keys(rows, "k", 4).collect()} == {"a": 4, None: 3}
+
+
 @pytest.mark.parametrize("salts", [3, 100_000])
 def test_salts_change_no_value(spark, sf001, salts):
     rides = read_rides(spark, sf001).where("pmod(xxhash64(user_id), 40) = 1")
