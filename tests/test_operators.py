@@ -53,6 +53,22 @@ def test_stat_grid_known_values(spark):
     assert g["n"]["key_x_sum"] == 0.0
 
 
+def test_stat_grid_treats_large_groups_alike(spark, monkeypatch):
+    rows = [(k, float(i * i % 17), None if i % 5 else float(i)) for k, n in (("a", 40), ("b", 7), (None, 9)) for i in range(n)]
+    df = spark.createDataFrame(rows, "key string, x double, y double")
+
+    def rounded():
+        grid = stat_grid(df, "key", ["x", "y"])
+        plan = grid._jdf.queryExecution().executedPlan().toString()
+        return {r["key"]: [v if v is None else round(v, 9) for v in r[1:]] for r in grid.collect()}, plan
+
+    small, plan = rounded()
+    assert plan.count("Exchange hashpartitioning") == 1  # rows travel once, whatever the number of measures
+    monkeypatch.setattr("foldstack.operators.aggregate.TASK_GROUP_ROWS", 8)
+    mixed, _ = rounded()
+    assert set(small) == {"a", "b", None} and small["a"] == mixed["a"] and small["b"] == mixed["b"]
+
+
 def test_row_stats_population_std(spark):
     df = spark.createDataFrame([(1.0, 2.0, 4.0, 9.0, None)], "a double, b double, c double, d double, e double")
     r = df.select(*row_stats(["a", "b", "c", "d", "e"])).first()
