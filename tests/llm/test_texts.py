@@ -274,6 +274,16 @@ def test_personal_data_keeps_rows_and_adds_only_free_spans(spark):
         assert not any(s.start < a.end and a.start < s.end for a in r.added for s in r.strict)
 
 
+def test_all_labelled_candidates_teach_the_trees(spark, monkeypatch):
+    fit, taught = personal_data.GBTClassifier.fit, []
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, df: taught.append(
+        df.selectExpr("sum(number)").first()[0]) or fit(self, df))
+    found = spark.range(60_000).selectExpr("id AS row", "0 AS start", "3 AS rank", "9 AS end", "double(id % 2) AS label",
+                                           "id AS key", "array(double(id % 2), double(id % 7)) AS features")
+    personal_data.choose_candidates(found)
+    assert taught == [found.filter("pmod(xxhash64(key), 2) = 0").count()] and taught[0] > 25_000
+
+
 def test_national_numbers_and_spelled_out_addresses_are_added(spark):
     # Addresses and numbers made up for the test.
     random = np.random.default_rng(6)
