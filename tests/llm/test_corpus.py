@@ -120,6 +120,16 @@ def test_collocations_of_an_empty_table(spark):
     assert phrases.top_collocations(docs).count() == 0
 
 
+def test_stored_files_of_phrases_stay_small(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrases, "work_path", lambda spark, name: str(tmp_path / name))
+    docs = spark.createDataFrame([(f"l{i}", "one two three") for i in range(30)], "lang string, text string")
+    phrases.frequent_phrases(docs.coalesce(1), min_count=1, max_words=2)
+    for words in (1, 2):
+        runs = spark.read.parquet(str(tmp_path / "phrases" / f"relation-{words}"))
+        files = [row["count"] for row in runs.groupBy(F.input_file_name()).count().collect()]
+        assert sum(files) == 30 and max(files) <= 4
+
+
 # ------------------------------------------------------------------ shards
 
 def _jump(key, shards):
