@@ -22,9 +22,9 @@ from foldstack.functions.columns import clip_negative
 from foldstack.operators.learners import TREE_BINS, regression_pipeline
 from foldstack.operators.split import stratified_folds, stratified_holdout
 from foldstack.operators.validate import fold_rmse, overall_rmse, run_parallel
-from foldstack.plans.modeling import ROWS_PER_TASK, SEED, log_rows, sample_setting
+from foldstack.plans.modeling import SEED, log_rows, sample_setting
 from foldstack.plans.predictions import run_name
-from foldstack.session import cut_lineage, work_path
+from foldstack.session import stored_for_fits, work_path
 from foldstack.sources import run_log
 from foldstack.sources.tables import read_submits, test_cars, training_cars
 
@@ -77,10 +77,9 @@ def meta_data(spark: SparkSession, data_dir: str, runs: Sequence[tuple[int, str]
     train = train.select("car_id", F.col("target_reg").alias("label"), "stored_class", *CATEGORIES, *filled)
     test = test_cars(spark, data_dir).join(stored_inputs(submits, "test", runs, kind_run), "car_id", "left")
     test = test.withColumn("target_class", F.col("stored_class")).select("car_id", *CATEGORIES, *filled)
-    n_rows, *sizes = train.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in CATEGORIES]).first()
-    tasks = 1 + n_rows // ROWS_PER_TASK
-    train = cut_lineage(stratified_folds(train, "car_id", "target_class", k, seed).repartition(tasks))
-    return MetaData(train, cut_lineage(test.repartition(tasks)), numeric, max(TREE_BINS, 2 + max(sizes)))
+    sizes = train.agg(*[F.count_distinct(c) for c in CATEGORIES]).first()
+    train = stored_for_fits(stratified_folds(train, "car_id", "target_class", k, seed))
+    return MetaData(train, stored_for_fits(test), numeric, max(TREE_BINS, 2 + max(sizes)))
 
 
 def as_scored(train: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def search_setting(data: MetaData, trials: int, seed: int = SEED) -> tuple[dict,
     """
     rng = random.Random(seed)
     settings = [sample_setting(rng) for _ in range(trials)]
-    parts = cut_lineage(stratified_holdout(data.train, "car_id", "target_class", 0.2, seed))
+    parts = stored_for_fits(stratified_holdout(data.train, "car_id", "target_class", 0.2, seed))
     fitted, held = parts.where("part = 'train'"), parts.where("part = 'valid'")
     if fitted.isEmpty() or held.isEmpty():
         return settings[0], None

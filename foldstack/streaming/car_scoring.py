@@ -19,7 +19,7 @@ from foldstack.functions.columns import clip_negative
 from foldstack.operators.learners import TREE_BINS, regression_pipeline
 from foldstack.operators.split import stratified_folds
 from foldstack.operators.validate import oof_predict, overall_rmse
-from foldstack.session import cut_lineage, stored, work_path
+from foldstack.session import stored, stored_for_fits, work_path
 from foldstack.sources.tables import (CAR_TEST_SCHEMA, RIDE_NUMERIC, read_rides, read_table, table_path,
                                       training_cars)
 
@@ -27,7 +27,6 @@ CATEGORIES = ["model", "car_type", "fuel_type"]
 ATTRIBUTES = ["car_rating", "year_to_start", "year_to_work", "riders"]
 # Stands for a missing number; below all real ones, so that a tree can part it from them.
 MISSING = -1e9
-ROWS_PER_TASK = 10_000
 SEED = 127
 RECORD = "folder string, held_out_rmse double"
 
@@ -71,8 +70,8 @@ def fit_and_store(train: DataFrame, records: DataFrame, model_dir: str, learner:
     """
     spark = train.sparkSession
     rows = with_features(train.withColumnRenamed("target_reg", "label"), records)
-    n_rows, *sizes = train.agg(F.count(F.lit(1)), *[F.count_distinct(c) for c in CATEGORIES]).first()
-    rows = cut_lineage(stratified_folds(rows, "car_id", "target_class", k, SEED).repartition(1 + n_rows // ROWS_PER_TASK))
+    sizes = train.agg(*[F.count_distinct(c) for c in CATEGORIES]).first()
+    rows = stored_for_fits(stratified_folds(rows, "car_id", "target_class", k, SEED))
 
     def make():
         return regression_pipeline(learner, numeric_inputs(records), CATEGORIES,

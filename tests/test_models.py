@@ -6,13 +6,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from foldstack.operators.boosting import fit_boosted_classifier
+from foldstack.operators.learners import TREE_BINS, regression_pipeline
 from foldstack.plans.classify import feature_set_trials
 from foldstack.plans.forecast import forecast_cars
 from foldstack.plans.modeling import model_data
-from foldstack.session import cut_lineage
+from foldstack.session import cut_lineage, stored_for_fits
 from foldstack.sources.tables import read_table
 
 
@@ -81,3 +83,19 @@ def test_feature_lists_are_compared_on_one_split(spark, cars400):
     assert all(1 <= r.best_iteration <= 5 and 0 < r.train_loss <= r.valid_loss * 2 for r in rows.values())
     with pytest.raises(ValueError):
         feature_set_trials(spark, cars400, {"wrong": ["no_such_column"]})
+
+
+def test_rows_for_fits_lie_in_few_parts(spark):
+    rows = spark.range(90).repartition(40)
+    assert stored_for_fits(rows).rdd.getNumPartitions() == 1
+    assert stored_for_fits(rows, 30).rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in stored_for_fits(rows, 30).collect()) == list(range(90))
+
+
+def test_many_categories_do_not_give_numbers_more_steps(spark):
+    rows = spark.range(2000).select(F.col("id").cast("double").alias("x"), F.concat(F.lit("m"), F.col("id") % 300).alias("m"),
+                                    (F.col("id") * 1.0).alias("label"))
+    model = regression_pipeline("forest", ["x"], ["m"], numTrees=1, maxBins=400).fit(rows)
+    inputs = model.transform(rows).select(vector_to_array("features")[0].alias("x"), vector_to_array("features")[1].alias("m"))
+    assert inputs.select("x").distinct().count() == TREE_BINS
+    assert inputs.select("m").distinct().count() == 300
