@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldstack.operators.common import busy_keys
-from foldstack.plans.features import stored_car_features
+from foldstack.plans.features import RIDE_MEASURES, stored_car_features
 from foldstack.plans.rides import enrich_rides
+from foldstack.session import checkpoint_root
 from foldstack.sources import csv_files
 from foldstack.sources.table_store import fingerprints, stored_table
 from foldstack.sources.tables import CAR_DATA_SCHEMAS, all_cars, read_rides, read_table
@@ -52,6 +53,9 @@ def test_model_features_are_stored_once(spark, sf001, tmp_path):
     first, built = stored_car_features(spark, sf001, str(tmp_path), prior_run=None, funcs=("sum",))
     again, rebuilt = stored_car_features(spark, sf001, str(tmp_path), prior_run=None, funcs=("sum",))
     assert built and not rebuilt and _rows(first) == _rows(again)
+    # Rides are stored on the way without the columns that no feature is made from.
+    rides = max(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/foldstack/enriched-rides-*"), key=os.path.getmtime)
+    assert set(spark.read.parquet(rides).columns) == {"car_id", "user_id", "sex", *RIDE_MEASURES}
 
 
 # Made-up texts that a careless reader of text files would change.
