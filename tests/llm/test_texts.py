@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -302,3 +303,14 @@ def test_national_numbers_and_spelled_out_addresses_are_added(spark):
              for r in personal_data.find_personal_data(docs).collect()}
     assert [found[1000 + i] for i in range(len(loose))] == [[text] for text in loose]
     assert not any(spans for i, spans in found.items() if not 1000 <= i < 2000)
+
+
+def test_ngrams_are_handed_over_in_small_batches(monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 2000)
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(40)]
+    rows = pa.RecordBatch.from_arrays([pa.array([i % 8 for i in range(40)], pa.int64()), pa.array([True] * 40), pa.array(texts)],
+                                      names=["chunk", "known", "text"])
+    batches = list(language_model._questions(4)(iter([rows])))
+    assert len(batches) > 8 and max(b.nbytes for b in batches) < 6000
+    counted = sum(np.frombuffer(x, "<u4").sum() for b in batches for x in b.column("word_counts").to_pylist())
+    assert counted == 40 * 51
