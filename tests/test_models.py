@@ -99,3 +99,6 @@ def test_many_categories_do_not_give_numbers_more_steps(spark):
     inputs = model.transform(rows).select(vector_to_array("features")[0].alias("x"), vector_to_array("features")[1].alias("m"))
     assert inputs.select("x").distinct().count() == TREE_BINS
     assert inputs.select("m").distinct().count() == 300
+    # Trees cut the number at a threshold; they don't pick single steps of it like categories.
+    few = regression_pipeline("forest", ["x"], [], numTrees=1).fit(rows.limit(50))
+    assert "feature 0 <=" in few.stages[-1].toDebugString and "feature 0 in" not in few.stages[-1].toDebugString
