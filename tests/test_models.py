@@ -1,16 +1,21 @@
 """Laws of the model jobs, on made-up rows and on at least 400 training cars."""
 
+import json
 import math
 import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Imputer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from foldstack.operators.boosting import fit_boosted_classifier
 from foldstack.operators.learners import TREE_BINS, regression_pipeline
+from foldstack.operators.split import stratified_holdout
+from foldstack.operators.validate import overall_rmse
+from foldstack.plans import modeling
 from foldstack.plans.classify import feature_set_trials
 from foldstack.plans.forecast import forecast_cars
 from foldstack.plans.modeling import model_data
@@ -102,3 +107,23 @@ def test_many_categories_do_not_give_numbers_more_steps(spark):
     # Trees cut the number at a threshold; they don't pick single steps of it like categories.
     few = regression_pipeline("forest", ["x"], [], numTrees=1).fit(rows.limit(50))
     assert "feature 0 <=" in few.stages[-1].toDebugString and "feature 0 in" not in few.stages[-1].toDebugString
+
+
+def test_search_prepares_features_once_for_all_trials(spark, monkeypatch, tmp_path):
+    rows = spark.range(80).select(
+        F.concat(F.lit("c"), F.col("id")).alias("car_id"), (F.col("id") % 2).cast("string").alias("target_class"),
+        F.when(F.col("id") % 9 > 0, F.col("id") * 1.0).alias("x"), F.concat(F.lit("m"), F.col("id") % 5).alias("m"),
+        (F.col("id") * 2.0 + F.col("id") % 5).alias("label"))
+    data = modeling.ModelData(stored_for_fits(rows), None, ["x"], ["m"])
+    monkeypatch.setattr(modeling, "model_data", lambda *args: data)
+    fits, fit = [], Imputer.fit
+    monkeypatch.setattr(Imputer, "fit", lambda self, *args: fits.append(1) or fit(self, *args))
+    found = {r.trial: r for r in modeling.regressor_search(spark, "", trials=2, work_dir=str(tmp_path)).collect()}
+    assert len(fits) == 2  # once for the trials and once for the best model, which is fitted on all cars
+    # A setting scores the same with a preparation of its own.
+    setting = json.loads(found[1].params)
+    kind = setting.pop("kind")
+    parts = stored_for_fits(stratified_holdout(data.train, "car_id", "target_class", 0.2, modeling.SEED))
+    held = parts.where("part = 'valid'")
+    alone = regression_pipeline(kind, ["x"], ["m"], **setting).fit(parts.where("part = 'train'")).transform(held)
+    assert math.isclose(overall_rmse(alone.select("car_id", "prediction"), held), found[1].rmse, rel_tol=1e-9)
