@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldstack.operators.common import busy_keys
 from foldstack.plans.features import RIDE_MEASURES, stored_car_features
-from foldstack.plans.rides import enrich_rides
+from foldstack.plans.rides import attach_cars, enrich_rides
 from foldstack.session import checkpoint_root
 from foldstack.sources import csv_files
 from foldstack.sources.table_store import fingerprints, stored_table
@@ -110,3 +110,13 @@ def test_salts_change_no_value(spark, sf001, salts):
     assert plain and rounded(enrich_rides(rides, cars, drivers, salts)) == plain
     with pytest.raises(ValueError):
         enrich_rides(rides, cars, drivers, 0)
+
+
+def test_rides_are_shuffled_once_to_attach_cars(spark):
+    rides = spark.createDataFrame([("r1", "a"), ("r1", "a"), ("r2", "b"), ("r3", None)], "ride_id string, car_id string")
+    cars = spark.createDataFrame([("a", "x")], "car_id string, model string")
+    joined = attach_cars(rides, cars.hint("merge"))
+    assert _rows(joined.select("ride_id", "model")) == _rows(
+        spark.createDataFrame([("r1", "x"), ("r2", None), ("r3", None)], "ride_id string, model string"))
+    plan = joined._jdf.queryExecution().sparkPlan().toString(), joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan[0] and plan[1].count("Exchange hashpartitioning") == 2  # rides and cars
